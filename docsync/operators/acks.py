@@ -49,8 +49,9 @@ def reconcile_acks(responses: DataFrame) -> DataFrame:
         "sent_versions")
     ok = F.coalesce(F.array_contains("_ok_ids", F.col("product_id")), F.lit(False))
     error = (F.when(ok, F.lit(None).cast("string"))
-             .when(F.col("_usable"), F.coalesce(F.element_at("_fail_map", F.col("product_id")),
-                                                F.lit(NO_SUCH_ID)))
+             .when(F.col("_usable") & F.map_contains_key("_fail_map", F.col("product_id")),
+                   F.element_at("_fail_map", F.col("product_id")))
+             .when(F.col("_usable"), F.lit(NO_SUCH_ID))
              .otherwise(F.col("body")))
     return keyed.select(
         "response_id", "batch_id", "product_id",

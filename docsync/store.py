@@ -60,6 +60,13 @@ class KeyedTable:
          .partitionBy(SEQ).parquet(self.path))
         return seq
 
+    def batch(self, seq: int) -> DataFrame:
+        """The rows written as batch ``seq``."""
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return stored.where(F.col(SEQ) == seq).drop(SEQ)
+
     def read(self) -> DataFrame:
         """Current rows: per key, the row of the latest batch."""
         stored = self._stored()
