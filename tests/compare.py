@@ -58,7 +58,7 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql: str, columns):
-    cur = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
+    cur = con.execute(f"SELECT {', '.join('"' + c + '"' for c in columns)} FROM ({sql}) q")
     return [tuple(_norm(v) for v in row) for row in cur.fetchall()]
 
 
