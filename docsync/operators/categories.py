@@ -151,13 +151,20 @@ def level_buckets(sets: DataFrame, levels: DataFrame, n: int = LEVEL_BUCKETS) ->
                                     for i in range(1, n + 1)])
 
 
-def root_depths(categories: DataFrame, closure: DataFrame) -> DataFrame:
-    """Depth from a root (parent_id 0) of every category that reaches one; 1 for roots."""
-    roots = categories.where(F.col("parent_id") == 0).select("category_id")
-    via = (closure.join(roots.withColumnRenamed("category_id", "ancestor_id"), "ancestor_id")
-           .select("category_id", (F.col("distance") + 1).alias("depth")))
-    return roots.withColumn("depth", F.lit(1)).unionByName(via) \
-        .groupBy("category_id").agg(F.min("depth").alias("depth"))
+def root_paths(categories: DataFrame, closure: DataFrame) -> DataFrame:
+    """Path of ids from a parent-0 root down to each category that reaches one."""
+    roots = categories.where(F.col("parent_id") == 0).select(F.col("category_id").alias("ancestor_id"))
+    # Along a single-parent chain, the ancestor that is a root is the farthest one.
+    reach = closure.join(roots, "ancestor_id", "left_semi").select("category_id")
+    chains = (closure.join(reach, "category_id", "left_semi")
+              .groupBy("category_id")
+              .agg(F.sort_array(F.collect_list(F.struct("distance", "ancestor_id")), asc=False)
+                   .alias("_up")))
+    below = chains.select("category_id", F.concat(F.transform("_up", lambda x: x["ancestor_id"]),
+                                                  F.array("category_id")).alias("path"))
+    top = roots.select(F.col("ancestor_id").alias("category_id"),
+                       F.array(F.col("ancestor_id")).alias("path"))
+    return top.unionByName(below)
 
 
 def category_forest(pairs: DataFrame, categories: DataFrame, closure: DataFrame) -> DataFrame:
@@ -165,40 +172,42 @@ def category_forest(pairs: DataFrame, categories: DataFrame, closure: DataFrame)
 
     Objects carry category_id and name; children (ascending id) sit in
     ``categories_tree``, which leaves do not have.  Nodes that do not reach a
-    root with parent 0 are dropped.  The JSON is built bottom-up one depth at
-    a time, for all products at once.
+    root with parent 0 are dropped.  Sorting a product's nodes by their root
+    path gives the document order, so the JSON text is written in one pass
+    over that bounded list: each node opens its object, and the depth change
+    to the next node says how many objects and child lists close.
     """
-    depths = root_depths(categories, closure)
+    paths = root_paths(categories, closure)
     nodes = (pairs.select("product_id", "category_id")
              .join(categories.select("category_id", "name", "parent_id"), "category_id")
-             .join(depths, "category_id"))
-    nodes = _cut(nodes)
-    top = nodes.agg(F.max("depth")).first()[0]
-    base = F.to_json(F.struct("category_id", "name"), EXPORT_OPTIONS)
-    level = None
-    for d in range(top or 0, 0, -1):
-        here = nodes.where(F.col("depth") == d).select("product_id", "category_id", "parent_id",
-                                                       base.alias("_json"))
-        if level is not None:
-            kids = level.groupBy("product_id", F.col("parent_id").alias("category_id")).agg(
-                F.array_sort(F.collect_list(F.struct("category_id", "json"))).alias("_kids"))
-            here = here.join(kids, ["product_id", "category_id"], "left")
-            inner = F.array_join(F.transform("_kids", lambda k: k["json"]), ",")
-            json = F.when(F.col("_kids").isNull(), F.col("_json")).otherwise(
-                F.concat(F.expr("substring(_json, 1, length(_json) - 1)"),
-                         F.lit(',"categories_tree":['), inner, F.lit("]}")))
-        else:
-            json = F.col("_json")
-        level = _cut(here.select("product_id", "category_id", "parent_id", json.alias("json")))
+             .join(paths, "category_id"))
+    parents = nodes.select("product_id", F.col("parent_id").alias("category_id")).distinct() \
+        .withColumn("_has_kids", F.lit(True))
+    nodes = nodes.join(parents, ["product_id", "category_id"], "left")
+    nodes = nodes.withColumn("_head", F.to_json(F.struct("category_id", "name"), EXPORT_OPTIONS))
+    opening = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"),
+                       F.when(F.col("_has_kids").isNotNull(), F.lit(',"categories_tree":['))
+                       .otherwise(F.lit("")))
+    items = nodes.select("product_id", F.struct(
+        "path", F.size("path").alias("depth"), opening.alias("open")).alias("_node"))
+    agg = items.groupBy("product_id").agg(F.array_sort(F.collect_list("_node")).alias("_nodes"))
+    start = F.struct(F.lit("").alias("s"), F.lit(0).alias("d"))
+
+    def step(acc, x):
+        joint = (F.when(acc["d"] == 0, F.lit(""))
+                 .when(x["depth"] == acc["d"] + 1, F.lit(""))
+                 .otherwise(F.concat(F.lit("}"), F.repeat(F.lit("]}"), acc["d"] - x["depth"]), F.lit(","))))
+        return F.struct(F.concat(acc["s"], joint, x["open"]).alias("s"), x["depth"].alias("d"))
+
+    def finish(acc):
+        tail = F.when(acc["d"] == 0, F.lit("")).otherwise(
+            F.concat(F.lit("}"), F.repeat(F.lit("]}"), acc["d"] - 1)))
+        return F.concat(F.lit("["), acc["s"], tail, F.lit("]"))
+
+    tree = F.aggregate("_nodes", start, step, finish)
     products = pairs.select("product_id").distinct()
-    if level is None:
-        return products.select("product_id", F.lit("[]").alias("tree"))
-    forest = level.groupBy("product_id").agg(
-        F.array_sort(F.collect_list(F.struct("category_id", "json"))).alias("_roots"))
-    j = products.join(forest, "product_id", "left")
-    tree = F.concat(F.lit("["), F.coalesce(F.array_join(F.transform("_roots", lambda r: r["json"]), ","),
-                                           F.lit("")), F.lit("]"))
-    return j.select("product_id", tree.alias("tree"))
+    j = products.join(agg, "product_id", "left")
+    return j.select("product_id", F.coalesce(tree, F.lit("[]")).alias("tree"))
 
 
 def active_chains(cleaned: DataFrame) -> DataFrame:
