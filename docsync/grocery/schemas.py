@@ -1,0 +1,30 @@
+"""Column layout of the grocery source tables the operators expect."""
+
+TABLES = {
+    "variants": ["variant_id", "variant_code", "title", "notes", "full_description", "modify_date", "status"],
+    "products": ["product_id", "codesufx", "name", "status", "brand"],
+    "product_variants": ["ref_m_product_id", "ref_m_variant_id"],
+    "brands": ["brands_id", "name", "brand_code", "status"],
+    "brand_priority": ["brandid", "categoryid", "zoneid", "areaid", "priority"],
+    "items": ["item_id", "ref_product_id", "created_by", "item_code", "shipping_charges", "deals",
+              "deal_text", "is_min", "status", "vendor_id", "customer_price", "display_price", "cost",
+              "billing_price", "update_date"],
+    "logins": ["login_id", "zonal_code_id", "status"],
+    "zones": ["id", "zonal_code", "status", "postal_code", "gid", "city_name", "state_name",
+              "country_name", "city_id", "state_id", "country_id"],
+    "cities": ["city_id", "status", "isfmcg"],
+    "states": ["state_id", "status", "isfmcg"],
+    "countries": ["country_id", "status"],
+    "areas": ["refzoneid", "geoserviceareaid", "status"],
+    "delivery_days": ["row_id", "item_id", "delivery_days", "status"],
+    "listings": ["item_id", "sno", "average_price", "display_price", "customer_price", "vendor_id", "status"],
+    "caps": ["item_id", "maxqty"],
+    "cart": ["ref_item_id", "ref_order_id", "total_price", "quantity", "added_on"],
+    "orders": ["order_reference_id", "user_id", "status_id", "updated_on", "geo_id", "parent_order_id",
+               "total_offer_price", "total_payble_amount"],
+    "order_items": ["order_id", "item_id", "quantity", "offer_price"],
+    "order_statuses": ["id", "status_code"],
+    "storefronts": ["id", "title", "url_slug", "startdate", "enddate", "status"],
+    "storefront_items": ["storefront_id", "item_id", "status", "deal_text"],
+    "media": ["multimedia_id", "entity_id", "full_path", "thumbnail_full_path"],
+}
