@@ -28,6 +28,10 @@ def _array_type(df: DataFrame, fields: list[str]) -> str:
     return "array<struct<" + ",".join(f"{f}:{df.schema[f].dataType.simpleString()}" for f in fields) + ">>"
 
 
+def _navigable_at(level: int):
+    return lambda c: (c["level"] == level) & (c["is_nav"] == 1)
+
+
 def variant_rows(g: dict, keys: DataFrame | None = None) -> DataFrame:
     """One row per (variant, product) link with product, brand and brand priority."""
     variants = g["variants"]
@@ -109,8 +113,7 @@ def grocery_documents(g: dict, keys: DataFrame | None = None, as_of: dt.datetime
     docs = _nest(docs, ["product_id", "brand_id"], hier, "category_hierarchy", ["level", "category_id"],
                  hier_fields, hier_type)
     for n in range(1, LEVELS + 1):
-        docs = docs.withColumn(f"category_l{n}", F.filter("category_hierarchy",
-                                                           lambda c, n=n: (c["level"] == n) & (c["is_nav"] == 1)))
+        docs = docs.withColumn(f"category_l{n}", F.filter("category_hierarchy", _navigable_at(n)))
     items = item_rows(g, heads, as_of)
     # Default prices over distinct items, so several listings of one item count once.
     prices = items.select("ref_product_id", "item_id", "customer_price", "display_price").distinct() \
