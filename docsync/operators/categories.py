@@ -167,7 +167,8 @@ def root_paths(categories: DataFrame, closure: DataFrame) -> DataFrame:
     return top.unionByName(below)
 
 
-def category_forest(pairs: DataFrame, categories: DataFrame, closure: DataFrame) -> DataFrame:
+def category_forest(pairs: DataFrame, categories: DataFrame, closure: DataFrame,
+                    child_field: str = "categories_tree") -> DataFrame:
     """Each product's categories nested under their parents as a JSON forest.
 
     Objects carry category_id and name; children (ascending id) sit in
@@ -186,7 +187,7 @@ def category_forest(pairs: DataFrame, categories: DataFrame, closure: DataFrame)
     nodes = nodes.join(parents, ["product_id", "category_id"], "left")
     nodes = nodes.withColumn("_head", F.to_json(F.struct("category_id", "name"), EXPORT_OPTIONS))
     opening = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"),
-                       F.when(F.col("_has_kids").isNotNull(), F.lit(',"categories_tree":['))
+                       F.when(F.col("_has_kids").isNotNull(), F.lit(f',"{child_field}":['))
                        .otherwise(F.lit("")))
     items = nodes.select("product_id", F.struct(
         "path", F.size("path").alias("depth"), opening.alias("open")).alias("_node"))
