@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.text import split_clean
+from docsync.session import cut_lineage
 
 # Score of a priority rule: this constant minus the rule's priority.
 PRIORITY_BASE = 1000001
@@ -124,24 +125,24 @@ def decayed_priority(hierarchy: DataFrame, factor: float = DECAY_FACTOR,
     updated score to each row's ``category_brand_priority``.
 
     ``hierarchy`` has product_id, category_id, parent_id, level and
-    category_brand_priority (rows may repeat).  The parent is looked up among
-    the same product's rows; a missing parent adds 0.
+    category_brand_priority (rows may repeat per starting category).  Scores
+    are updated on the distinct (product, category) nodes, one join per
+    level, and joined back to the rows once; a missing parent adds 0.
     """
-    rows = hierarchy
-    scores = rows.select("product_id", "category_id", "category_brand_priority").dropDuplicates(
-        ["product_id", "category_id"])
-    current = rows
+    key = ["product_id", "category_id"]
+    nodes = hierarchy.select(*key, "parent_id", "level", F.col("category_brand_priority").alias("_s")) \
+        .dropDuplicates(key)
+    nodes = cut_lineage(nodes)
     for level in levels:
-        parents = scores.select("product_id", F.col("category_id").alias("parent_id"),
-                                F.col("category_brand_priority").alias("_parent_score"))
-        current = current.join(parents, ["product_id", "parent_id"], "left")
-        updated = F.when(F.col("level") == level,
-                         F.col("category_brand_priority") + factor * score_or_zero(F.col("_parent_score"))) \
-            .otherwise(F.col("category_brand_priority"))
-        current = current.withColumn("category_brand_priority", updated).drop("_parent_score")
-        scores = current.select("product_id", "category_id", "category_brand_priority") \
-            .dropDuplicates(["product_id", "category_id"])
-    return current
+        parents = nodes.select("product_id", F.col("category_id").alias("parent_id"), F.col("_s").alias("_ps"))
+        # Each level reads the previous one twice; materialising it keeps the
+        # plan from doubling per level.
+        nodes = nodes.join(parents, ["product_id", "parent_id"], "left").withColumn(
+            "_s", F.when(F.col("level") == level, F.col("_s") + factor * score_or_zero(F.col("_ps")))
+            .otherwise(F.col("_s"))).drop("_ps")
+        nodes = cut_lineage(nodes)
+    return hierarchy.drop("category_brand_priority").join(
+        nodes.select(*key, F.col("_s").alias("category_brand_priority")), key)
 
 
 def trailing_cart(items: DataFrame, cart: DataFrame, as_of: dt.datetime,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docsync.functions.json import EXPORT_OPTIONS
 from docsync.functions.text import leading_int
+from docsync.session import cut_lineage
 
 CATEGORIES_PER_PRODUCT = 100
 LEVEL_BUCKETS = 7
@@ -20,7 +21,7 @@ LEVEL_BUCKETS = 7
 
 def _cut(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration (eager checkpoint in the shared folder)."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def ancestor_closure(categories: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -29,35 +30,35 @@ def ancestor_closure(categories: DataFrame, max_depth: int | None = None) -> Dat
     Edges run from each row to its parent_id when parent_id > 0 and differs
     from the row itself.  A parent without a row ends the walk; a category is
     never its own ancestor, so cycles end once every member is reached.
+
+    Path doubling: round i joins the pairs known so far with themselves, so
+    it knows every pair within 2^i links, with its least distance; a round
+    that adds no pair ends the walk.  Rounds grow with the log of the depth.
     ``max_depth`` bounds the walk and raises when a longer chain remains.
     """
-    edges = (categories.where((F.col("parent_id") > 0) & (F.col("parent_id") != F.col("category_id")))
-             .select(F.col("category_id").alias("_child"), F.col("parent_id").alias("_parent"))
-             .distinct())
-    edges = _cut(edges)
-    frontier = edges.select(F.col("_child").alias("category_id"), F.col("_parent").alias("ancestor_id"),
-                            F.lit(1).alias("distance"))
-    frontier = _cut(frontier)
-    closure = frontier
-    depth = 1
+    pairs = (categories.where((F.col("parent_id") > 0) & (F.col("parent_id") != F.col("category_id")))
+             .select("category_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("distance"))
+             .dropDuplicates(["category_id", "ancestor_id"]))
+    pairs = _cut(pairs)
+    known = pairs.count()
+    reach = 1
     while True:
-        step = (frontier.join(edges, frontier["ancestor_id"] == edges["_child"])
-                .select("category_id", F.col("_parent").alias("ancestor_id"),
-                        (F.col("distance") + 1).alias("distance"))
-                .where(F.col("category_id") != F.col("ancestor_id"))
-                .join(closure.select("category_id", "ancestor_id"), ["category_id", "ancestor_id"],
-                      "left_anti")
-                .dropDuplicates(["category_id", "ancestor_id"]))
-        step = _cut(step)
-        if step.isEmpty():
+        left, right = pairs.alias("l"), pairs.alias("r")
+        longer = (left.join(right, F.col("l.ancestor_id") == F.col("r.category_id"))
+                  .select(F.col("l.category_id").alias("category_id"), F.col("r.ancestor_id").alias("ancestor_id"),
+                          (F.col("l.distance") + F.col("r.distance")).alias("distance"))
+                  .where(F.col("category_id") != F.col("ancestor_id")))
+        merged = _cut(pairs.unionByName(longer).groupBy("category_id", "ancestor_id")
+                      .agg(F.min("distance").alias("distance")))
+        total = merged.count()
+        pairs = merged
+        if total == known:
             break
-        depth += 1
-        if max_depth is not None and depth > max_depth:
+        known = total
+        reach *= 2
+        if max_depth is not None and reach > max_depth:
             raise ValueError(f"category chain longer than {max_depth}")
-        # Each step is already materialised; the union keeps a shallow lineage.
-        closure = closure.unionByName(step)
-        frontier = step
-    return closure.select("category_id", "ancestor_id", F.col("distance").cast("int"))
+    return pairs.select("category_id", "ancestor_id", F.col("distance").cast("int"))
 
 
 def clean_categories(categories: DataFrame) -> DataFrame:
@@ -211,26 +212,25 @@ def category_forest(pairs: DataFrame, categories: DataFrame, closure: DataFrame,
     return j.select("product_id", F.coalesce(tree, F.lit("[]")).alias("tree"))
 
 
-def active_chains(cleaned: DataFrame) -> DataFrame:
+def active_chains(cleaned: DataFrame, closure: DataFrame) -> DataFrame:
     """(start, category_id) for every active category and the active ancestors
     reached by climbing from it; a climb ends at parent 0, an inactive or
-    missing parent, or a category already on the climb."""
-    active = cleaned.where(F.col("status") == 1).select("category_id", "parent_id")
-    active = _cut(active)
-    chain = active.select(F.col("category_id").alias("start"), "category_id", "parent_id")
-    chain = _cut(chain)
-    frontier = chain
-    while True:
-        step = (frontier.select("start", F.col("parent_id").alias("category_id"))
-                .join(active, "category_id")
-                .join(chain.select("start", "category_id"), ["start", "category_id"], "left_anti")
-                .select("start", "category_id", "parent_id"))
-        step = _cut(step)
-        if step.isEmpty():
-            break
-        chain = chain.unionByName(step)
-        frontier = step
-    return chain.select("start", "category_id")
+    missing parent, or a category already on the climb.
+
+    Along the single-parent chain of the closure, the climb keeps the
+    ancestors nearer than the first one that is inactive or has no row.
+    """
+    active = cleaned.where(F.col("status") == 1).select("category_id")
+    marks = active.select(F.col("category_id").alias("ancestor_id"), F.lit(True).alias("_active"))
+    flagged = closure.join(marks, "ancestor_id", "left") \
+        .select(F.col("category_id").alias("start"), "ancestor_id", "distance", "_active")
+    stops = flagged.where(F.col("_active").isNull()).groupBy("start").agg(F.min("distance").alias("_stop"))
+    climbed = (flagged.where(F.col("_active").isNotNull()).join(stops, "start", "left")
+               .where(F.col("_stop").isNull() | (F.col("distance") < F.col("_stop")))
+               .select("start", F.col("ancestor_id").alias("category_id")))
+    starts = active.select(F.col("category_id").alias("start"), "category_id")
+    return starts.unionByName(climbed.join(active.select(F.col("category_id").alias("start")), "start",
+                                           "left_semi"))
 
 
 def fmcg_hierarchy(product_categories: DataFrame, categories: DataFrame,
@@ -242,7 +242,7 @@ def fmcg_hierarchy(product_categories: DataFrame, categories: DataFrame,
               .join(cleaned.where((F.col("status") == 1)
                                   & (F.rtrim(F.col("parent_name")) == F.lit(anchor)))
                     .select(F.col("category_id").alias("start")), "start"))
-    chains = active_chains(cleaned)
+    chains = active_chains(cleaned, ancestor_closure(categories))
     return (starts.join(chains, "start")
             .join(cleaned.drop("status"), "category_id")
             .select("product_id", "category_id", "name", "parent_id", "parent_name", "level",

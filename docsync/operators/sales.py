@@ -95,7 +95,9 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     Orders are small (a handful of lines), so the basket is one bounded
     collect per order, joined back to the (offer, order) rows.
     """
-    u = unique_lines(lines)
+    # Both branches read the same de-duplicated projection, so Spark runs the
+    # scan and the line_id shuffle once and reuses the exchange.
+    u = unique_lines(lines.select("line_id", "order_id", "offer_id", "quantity", "price", "ordered_at"))
     per_pair = u.groupBy("offer_id", "order_id").agg(
         F.min("quantity").alias("quantity"),
         F.max("price").alias("offer_price"))

@@ -61,3 +61,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "docsync-runs", job, uuid.uuid4().hex)
+
+
+def cut_lineage(df):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Iterations and reused intermediates are cut this way so that plans do
+    not grow with the number of rounds, and a lost executor re-reads the
+    stored copy instead of recomputing from the start.  Writing computes the
+    data once (an unpersisted eager checkpoint would compute it twice).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
