@@ -133,11 +133,30 @@ def shard_keys(keys: DataFrame, key: str = "product_id", buckets: int = DEFAULT_
                        F.pmod(bucket, F.lit(shards)).cast("int").alias("shard"))
 
 
+# Keys are ranked inside blocks of this many consecutive ids, so no window
+# partition holds more than this many keys however the shards are skewed.
+RANK_BLOCK = 1 << 16
+
+
 def payload_batches(sharded: DataFrame, key: str = "product_id",
-                    size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Per shard, batches of at most ``size`` keys in descending key order."""
-    rank = F.row_number().over(Window.partitionBy("shard").orderBy(F.col(key).desc()))
-    ranked = sharded.select("shard", key, ((rank - 1) / size).cast("int").alias("batch_no"))
+                    size: int = DEFAULT_BATCH_SIZE, block: int = RANK_BLOCK) -> DataFrame:
+    """Per shard, batches of at most ``size`` keys in descending key order.
+
+    A key's rank in its shard is the number of shard keys in higher id blocks
+    plus its rank inside its own block.  The per-block counts are a small
+    table, and each rank window covers one block, so a shard holding most of
+    the keys is still ranked by many tasks.
+    """
+    blocked = sharded.select("shard", key, F.floor(F.col(key) / block).alias("_block"))
+    counts = blocked.groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(
+        Window.partitionBy("shard").orderBy(F.col("_block").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select("shard", "_block", before.alias("_before"))
+    local = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(F.col(key).desc()))
+    ranked = blocked.select("shard", key, "_block", local.alias("_local")).join(offsets, ["shard", "_block"])
+    ranked = ranked.select("shard", key, ((F.col("_before") + F.col("_local") - 1) / size).cast("int")
+                           .alias("batch_no"))
     return (ranked.groupBy("shard", "batch_no")
             .agg(F.sort_array(F.collect_list(key), asc=False).alias("keys"))
             .select("shard", "batch_no", "keys", F.size("keys").alias("n_keys")))

@@ -150,3 +150,13 @@ def test_reply_shapes(spark):
     assert got[(2, 2)] == (False, "<html>502</html>") and got[(4, 1)] == (False, None)
     assert got[(5, 1)] == (False, "[1, 2]")
     assert got[(6, 2)] == (False, NO_SUCH_ID) and got[(6, 3)] == (False, "b")
+
+
+def test_batches_with_a_hot_shard_and_small_blocks(spark):
+    from docsync.operators.changes import payload_batches
+    # Every key in shard 0, spread over many blocks of 7 ids.
+    keys = list(range(5, 1000, 3))
+    df = spark.createDataFrame([(0, k) for k in keys], "shard int, product_id bigint")
+    got = sorted((r.batch_no, r.keys) for r in payload_batches(df, size=10, block=7).collect())
+    ordered = sorted(keys, reverse=True)
+    assert [ks for _, ks in got] == [ordered[i:i + 10] for i in range(0, len(ordered), 10)]
