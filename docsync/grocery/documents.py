@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docsync.functions.text import title_head
 from docsync.grocery import operators as G
 from docsync.operators.categories import clean_categories, fmcg_hierarchy
+from docsync.session import cut_lineage
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 LEVELS = 5
@@ -92,7 +93,7 @@ def item_rows(g: dict, heads: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def grocery_documents(g: dict, keys: DataFrame | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One document per (variant, product) link."""
-    heads = variant_rows(g, keys)
+    heads = cut_lineage(variant_rows(g, keys))
     docs = heads
     media = g["media"].select(F.col("entity_id").alias("variant_id"), F.col("multimedia_id").alias("_order"),
                               F.col("full_path").alias("media_url"),
@@ -114,7 +115,7 @@ def grocery_documents(g: dict, keys: DataFrame | None = None, as_of: dt.datetime
                  hier_fields, hier_type)
     for n in range(1, LEVELS + 1):
         docs = docs.withColumn(f"category_l{n}", F.filter("category_hierarchy", _navigable_at(n)))
-    items = item_rows(g, heads, as_of)
+    items = cut_lineage(item_rows(g, heads, as_of))
     # Default prices over distinct items, so several listings of one item count once.
     prices = items.select("ref_product_id", "item_id", "customer_price", "display_price").distinct() \
         .groupBy(F.col("ref_product_id").alias("variant_id")) \
