@@ -30,8 +30,16 @@ def _load(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | N
         raise
 
 
+BASES = T.StructType([T.StructField(SEQ, T.LongType())])
+
+
 class KeyedTable:
-    """A table with one current row per key, written as batches of changed rows."""
+    """A table with one current row per key, written as batches of changed rows.
+
+    ``compact()`` writes the current rows as a new base batch; reads then
+    only consider batches from the latest base on (partition pruning on
+    ``seq``), so reading stays proportional to the table, not its history.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str | list[str], schema: T.StructType):
         self.spark = spark
@@ -39,12 +47,21 @@ class KeyedTable:
         self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
 
-    def _stored(self) -> DataFrame | None:
+    def _all(self) -> DataFrame | None:
         full = T.StructType(list(self.schema.fields) + [T.StructField(SEQ, T.LongType())])
-        return _load(self.spark, self.path, full)
+        return _load(self.spark, f"{self.path}/batches", full)
+
+    def _base(self) -> int | None:
+        bases = _load(self.spark, f"{self.path}/bases", BASES)
+        return None if bases is None else bases.agg(F.max(SEQ)).first()[0]
+
+    def _stored(self) -> DataFrame | None:
+        stored = self._all()
+        base = self._base() if stored is not None else None
+        return stored if base is None else stored.where(F.col(SEQ) >= base)
 
     def next_seq(self) -> int:
-        stored = self._stored()
+        stored = self._all()
         if stored is None:
             return 0
         top = stored.agg(F.max(SEQ)).first()[0]
@@ -57,12 +74,19 @@ class KeyedTable:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         (rows.select(*cols).withColumn(SEQ, F.lit(seq).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SEQ).parquet(self.path))
+         .partitionBy(SEQ).parquet(f"{self.path}/batches"))
+        return seq
+
+    def compact(self, seq: int | None = None) -> int:
+        """Store the current rows as a base batch that later reads start from."""
+        current = self.read()
+        seq = self.write(current, seq)
+        self.spark.createDataFrame([(seq,)], BASES).write.mode("append").parquet(f"{self.path}/bases")
         return seq
 
     def batch(self, seq: int) -> DataFrame:
         """The rows written as batch ``seq``."""
-        stored = self._stored()
+        stored = self._all()
         if stored is None:
             return self.spark.createDataFrame([], self.schema)
         return stored.where(F.col(SEQ) == seq).drop(SEQ)
