@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from docsync.functions.time import months_before, ntz
 
 from docsync.functions.text import split_clean
 from docsync.session import cut_lineage
@@ -149,9 +150,7 @@ def trailing_cart(items: DataFrame, cart: DataFrame, as_of: dt.datetime,
                   months: int = CART_MONTHS) -> DataFrame:
     """Per item, cart rows added after ``as_of`` minus whole calendar months:
     distinct orders, gross sales value and quantity, 0 when none."""
-    start = F.add_months(F.lit(as_of), -months).cast("timestamp_ntz")
-    start = F.make_timestamp_ntz(F.year(start), F.month(start), F.dayofmonth(start),
-                                 F.hour(F.lit(as_of)), F.minute(F.lit(as_of)), F.second(F.lit(as_of)))
+    start = ntz(months_before(as_of, months))
     agg = cart.where(F.col("added_on") > start).groupBy("ref_item_id").agg(
         F.countDistinct("ref_order_id").alias("order_count"), F.sum("total_price").alias("gsv"),
         F.sum("quantity").alias("quantity_sold"))

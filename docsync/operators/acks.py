@@ -29,14 +29,13 @@ def parse_replies(responses: DataFrame) -> DataFrame:
               & _all_ints(successful)
               & _all_ints(F.transform(failed, lambda f: f["product_id"])))
     ok_ids = F.transform(successful, lambda x: F.trim(x).cast("bigint"))
-    # A later entry for the same id wins, as in a dictionary built in order.
-    fail_map = F.map_from_entries(F.transform(
-        failed, lambda f: F.struct(F.trim(f["product_id"]).cast("bigint"), f["error"])))
+    failures = F.transform(failed, lambda f: F.struct(F.trim(f["product_id"]).cast("bigint").alias("id"),
+                                                      f["error"].alias("error")))
     return responses.select(
         "*",
         F.coalesce(usable, F.lit(False)).alias("_usable"),
         F.when(usable, ok_ids).alias("_ok_ids"),
-        F.when(usable, fail_map).alias("_fail_map"),
+        F.when(usable, failures).alias("_failures"),
     )
 
 
@@ -44,13 +43,14 @@ def reconcile_acks(responses: DataFrame) -> DataFrame:
     """One success or failure per key sent in each reply's batch."""
     parsed = parse_replies(responses)
     keyed = parsed.select(
-        "response_id", "batch_id", "sent_at", "body", "_usable", "_ok_ids", "_fail_map",
+        "response_id", "batch_id", "sent_at", "body", "_usable", "_ok_ids", "_failures",
         F.posexplode("sent_keys").alias("_pos", "product_id"),
         "sent_versions")
     ok = F.coalesce(F.array_contains("_ok_ids", F.col("product_id")), F.lit(False))
+    # The last failed entry for the key wins, as in a dictionary built in order.
+    mine = F.filter("_failures", lambda f: f["id"] == F.col("product_id"))
     error = (F.when(ok, F.lit(None).cast("string"))
-             .when(F.col("_usable") & F.map_contains_key("_fail_map", F.col("product_id")),
-                   F.element_at("_fail_map", F.col("product_id")))
+             .when(F.col("_usable") & (F.size(mine) > 0), F.element_at(mine, -1)["error"])
              .when(F.col("_usable"), F.lit(NO_SUCH_ID))
              .otherwise(F.col("body")))
     return keyed.select(

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from docsync.functions.time import ntz
 
 from docsync.operators import changes as C
 from docsync.store import KeyedTable, Ledger, run_stamp
@@ -82,7 +83,7 @@ def capture_products(store: StatusStore, log: DataFrame, products: DataFrame,
                .where(F.col("product_id").isNotNull())
                .join(products.select("product_id"), "product_id", "left_semi")
                .groupBy("product_id").agg(F.max("logged_at").alias("source_dt")))
-    defaults = {"target_dt": F.lit(C.EPOCH).cast("timestamp_ntz"),
+    defaults = {"target_dt": ntz(C.EPOCH),
                 "bucket": F.pmod(F.col("product_id"), F.lit(buckets)).cast("int"),
                 "last_error": F.lit("")}
     merged = C.upsert_sources(store.status.read(), changes, "product_id",
@@ -163,7 +164,7 @@ def capture_orders(store: StatusStore, lines: DataFrame, offers: DataFrame, star
     changes = (window.join(offers.where(F.col("product_id").isNotNull())
                            .select("offer_id", "product_id"), "offer_id")
                .groupBy("product_id").agg(F.max("ordered_at").alias("ordered_at")))
-    defaults = {"target_order_updated_on": F.lit(C.EPOCH).cast("timestamp_ntz")}
+    defaults = {"target_order_updated_on": ntz(C.EPOCH)}
     merged = C.upsert_sources(store.status.read(), changes, "product_id",
                               {"source_order_updated_on": "ordered_at"}, defaults)
     seq = store.status.write(merged)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from docsync.functions.time import ntz
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -19,12 +20,12 @@ def log_range_scan(log: DataFrame, lo, hi, column: str = "log_id") -> DataFrame:
     """Rows with ``lo < column <= hi``; a NULL bound gives no rows."""
     if lo is None or hi is None:
         return log.where(F.lit(False))
-    return log.where((F.col(column) > F.lit(lo)) & (F.col(column) <= F.lit(hi)))
+    return log.where((F.col(column) > ntz(lo)) & (F.col(column) <= ntz(hi)))
 
 
 def time_range_scan(table: DataFrame, column: str, lo, hi) -> DataFrame:
     """Rows with ``lo <= column < hi`` (closed start, open end)."""
-    return table.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
+    return table.where((F.col(column) >= ntz(lo)) & (F.col(column) < ntz(hi)))
 
 
 def high_water_mark(table: DataFrame, column: str):
@@ -35,7 +36,7 @@ def high_water_mark(table: DataFrame, column: str):
 def first_offset_since(log: DataFrame, since, column: str = "log_id",
                        time_column: str = "logged_at"):
     """Lowest offset whose time is at or after ``since`` (None when there is none)."""
-    return log.where(F.col(time_column) >= F.lit(since)).agg(F.min(column)).first()[0]
+    return log.where(F.col(time_column) >= ntz(since)).agg(F.min(column)).first()[0]
 
 
 def feed_high_water_marks(change_log: DataFrame, order_lines: DataFrame) -> DataFrame:

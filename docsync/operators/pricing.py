@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from docsync.functions.time import ntz
 
 from docsync.functions.php import php_array_ints
 
@@ -29,7 +30,7 @@ def unexpired_prices(specials: DataFrame, as_of: dt.datetime) -> DataFrame:
         "special_id", "offer_id", "price", "priority", "date_start",
         end_at.alias("date_end_at"), open_ended.alias("open_ended"),
         "flash_sale_id", "is_promo_price")
-    return rows.where(F.col("open_ended") | (F.col("date_end_at") > F.lit(as_of)))
+    return rows.where(F.col("open_ended") | (F.col("date_end_at") > ntz(as_of)))
 
 
 def price_classes(valid: DataFrame, per_offer: int = SPECIALS_PER_OFFER) -> DataFrame:
@@ -137,7 +138,7 @@ def offer_schedule(offers: DataFrame, metrics: DataFrame) -> DataFrame:
 
     return j.select("offer_id", F.array(
         entry("default", F.col("default_discount_percent"), F.col("offer_price"),
-              F.lit(DEFAULT_VALID_FROM), F.lit(DEFAULT_VALID_THRU)),
+              ntz(DEFAULT_VALID_FROM), ntz(DEFAULT_VALID_THRU)),
         entry("promo", F.col("promo_discount_percent"), F.col("promo_price"),
               F.col("promo_from"), F.col("promo_to")),
     ).alias("offers"))

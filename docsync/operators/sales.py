@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from docsync.functions.time import months_before, ntz
 
 TRAILING_SALES_DAYS = 7
 TRAILING_CART_MONTHS = 2
@@ -33,7 +34,7 @@ def trailing_sales(offers: DataFrame, lines: DataFrame, as_of: dt.datetime,
     two-level aggregation over (offer, order), which spreads a hot offer.
     """
     start = as_of - dt.timedelta(days=days)
-    window = unique_lines(lines.where(F.col("ordered_at") > F.lit(start)))
+    window = unique_lines(lines.where(F.col("ordered_at") > ntz(start)))
     agg = window.groupBy("offer_id").agg(
         F.countDistinct("order_id").alias("order_count"),
         F.sum("quantity").alias("order_quantity"),
@@ -60,10 +61,7 @@ def trailing_sales(offers: DataFrame, lines: DataFrame, as_of: dt.datetime,
 def trailing_cart(offers: DataFrame, lines: DataFrame, as_of: dt.datetime,
                   months: int = TRAILING_CART_MONTHS) -> DataFrame:
     """Per offer, cart activity after ``as_of`` minus whole calendar months."""
-    start = F.add_months(F.lit(as_of), -months).cast("timestamp_ntz")
-    start = F.make_timestamp_ntz(F.year(start), F.month(start), F.dayofmonth(start),
-                                 F.hour(F.lit(as_of)), F.minute(F.lit(as_of)),
-                                 F.second(F.lit(as_of)))
+    start = ntz(months_before(as_of, months))
     window = unique_lines(lines.where(F.col("ordered_at") > start))
     agg = window.groupBy("offer_id").agg(
         F.countDistinct("order_id").alias("order_count"),

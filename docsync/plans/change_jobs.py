@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from docsync.functions.time import ntz
 
 from docsync.operators import capture as K
 from docsync.operators import changes as C
@@ -155,7 +156,7 @@ def merge_changes(spark: SparkSession, root: str, split=DEFAULT_MERGE_SPLIT) ->
     """
     log = Tables(spark, root).change_log
     store = _store(spark, "merge_changes", K.CATALOG_STATUS)
-    m = log.where(F.col("logged_at") < F.lit(split)).agg(F.max("log_id")).first()[0]
+    m = log.where(F.col("logged_at") < ntz(split)).agg(F.max("log_id")).first()[0]
     if m is not None:
         K.capture_catalog(store, log.where(F.col("log_id") <= F.lit(m)))
         K.publish_all(store, _CATALOG_PAIRS)
@@ -194,7 +195,7 @@ def invalidate_by_query(spark: SparkSession, root: str) -> DataFrame:
     current = store.status.read()
     picked = current.join(selection, "product_id", "left_semi")
     store.status.write(C.reset_targets(picked, selection, "product_id",
-                                       {"target_dt": F.lit(C.EPOCH).cast("timestamp_ntz")}))
+                                       {"target_dt": ntz(C.EPOCH)}))
     return store.status.read()
 
 
