@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +52,11 @@ class StatusStore:
     schema: T.StructType
     key: str = "product_id"
 
-    @property
+    @cached_property
     def status(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/status", self.key, self.schema)
 
-    @property
+    @cached_property
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.path}/ledger")
 

@@ -46,14 +46,20 @@ class KeyedTable:
         self.path = path
         self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
+        self._base_seq: int | None = None
+        self._base_read = False
 
     def _all(self) -> DataFrame | None:
         full = T.StructType(list(self.schema.fields) + [T.StructField(SEQ, T.LongType())])
         return _load(self.spark, f"{self.path}/batches", full)
 
     def _base(self) -> int | None:
-        bases = _load(self.spark, f"{self.path}/bases", BASES)
-        return None if bases is None else bases.agg(F.max(SEQ)).first()[0]
+        """The latest base batch, looked up once per table object and kept by ``compact``."""
+        if not self._base_read:
+            bases = _load(self.spark, f"{self.path}/bases", BASES)
+            self._base_seq = None if bases is None else bases.agg(F.max(SEQ)).first()[0]
+            self._base_read = True
+        return self._base_seq
 
     def _stored(self) -> DataFrame | None:
         stored = self._all()
@@ -82,6 +88,7 @@ class KeyedTable:
         current = self.read()
         seq = self.write(current, seq)
         self.spark.createDataFrame([(seq,)], BASES).write.mode("append").parquet(f"{self.path}/bases")
+        self._base_seq, self._base_read = seq, True
         return seq
 
     def batch(self, seq: int) -> DataFrame:
