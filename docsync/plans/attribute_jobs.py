@@ -56,3 +56,46 @@ def product_facet_values(spark: SparkSession, root: str) -> DataFrame:
     """Facet filter values from the specification attributes of each product."""
     products = Tables(spark, root).products
     return AT.facet_values(products, AT.attribute_rows(products))
+
+
+# Reference SQL (DuckDB dialect) for some of the jobs above; the tests
+# compare each job with its statement.
+
+SIBLING_IDS_SQL = r"""
+SELECT product_id,
+       coalesce(list_transform(
+           list_filter(list_transform(string_split(coalesce(configurable_with, ''), ','),
+                                      lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                       lambda x: regexp_matches(x, '^[+-]?[0-9]+$') AND TRY_CAST(x AS BIGINT) > 0),
+           lambda x: CAST(x AS BIGINT)), []) sibling_ids
+FROM products
+"""
+
+TITLE_HEAD_SQL = r"""
+WITH p AS (
+  SELECT product_id, title,
+         CASE WHEN strpos(title, '+') > 0
+              THEN [substr(title, 1, strpos(title, '+') - 1), substr(title, strpos(title, '+') + 1)]
+              ELSE [title] END parts
+  FROM products)
+SELECT product_id,
+       list_filter(list_transform(parts, lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                   lambda x: x <> '')[1] title_head
+FROM p
+"""
+
+VARIANTS_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT p.product_id, CAST(x AS BIGINT) variant_id
+  FROM products p, unnest(string_split(coalesce(p.configurable_with, ''), ',')) t(raw),
+       LATERAL (SELECT regexp_replace(raw, '^\s+|\s+$', '', 'g') x)
+  WHERE p.is_configurable = 1 AND regexp_matches(x, '^[+-]?[0-9]+$') AND TRY_CAST(x AS BIGINT) > 0
+    AND CAST(x AS BIGINT) IN (SELECT product_id FROM products)),
+r AS (SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY variant_id))::INT position,
+             variant_id FROM s)
+SELECT p.product_id, 0 position, p.product_id variant_id,
+       EXISTS (SELECT 1 FROM r WHERE r.product_id = p.product_id) is_configurable_effective
+FROM products p
+UNION ALL
+SELECT product_id, position, variant_id, true FROM r
+"""

@@ -39,3 +39,45 @@ def place_documents(spark: SparkSession, root: str, keys: DataFrame | None = Non
     docs = PL.place_documents(Tables(spark, root).places, keys)
     path = out or f"{new_run_dir(spark, 'place_documents')}/documents"
     return write_json_documents(docs, path)
+
+
+# Reference SQL (DuckDB dialect) for the place jobs; the tests compare each
+# job with its statement.
+
+ELIGIBLE_PLACES_SQL = """
+SELECT gid, name IS NOT NULL root_eligible, name IS NOT NULL AND NOT archived nested_eligible FROM places
+"""
+
+PLACE_GEOJSON_SQL = """
+SELECT gid,
+       CASE WHEN center_lon IS NOT NULL AND center_lat IS NOT NULL THEN [center_lon, center_lat] END center,
+       CASE WHEN center_lon IS NOT NULL AND center_lat IS NOT NULL
+            THEN {'type': 'Point', 'coordinates': [center_lon, center_lat]} END center_geojson,
+       CASE WHEN bbox IS NOT NULL THEN {'type': 'Polygon', 'coordinates': [[
+            [bbox[1], bbox[2]], [bbox[1], bbox[4]], [bbox[3], bbox[4]], [bbox[3], bbox[2]], [bbox[1], bbox[2]]]]}
+       END shape
+FROM places
+"""
+
+_USABLE = "SELECT gid FROM places WHERE name IS NOT NULL AND NOT archived"
+
+CONTAINER_DAG_SQL = f"""
+WITH e AS (SELECT gid, unnest(containers) c FROM places),
+u AS ({_USABLE}),
+h1 AS (SELECT DISTINCT e.gid, e.c FROM e JOIN u ON u.gid = e.c),
+h2 AS (SELECT DISTINCT h1.gid, e.c FROM h1 JOIN e ON e.gid = h1.c JOIN u ON u.gid = e.c),
+r AS (SELECT gid, c FROM h1 UNION SELECT gid, c FROM h2)
+SELECT p.gid, coalesce((SELECT list_sort(list(r.c)) FROM r WHERE r.gid = p.gid), []) containers_dag
+FROM places p WHERE p.name IS NOT NULL
+"""
+
+RELATED_LIST_SQL = """
+WITH e AS (SELECT DISTINCT gid, unnest(related) r FROM places),
+t AS (SELECT gid, name,
+             CASE WHEN center_lon IS NOT NULL AND center_lat IS NOT NULL
+                  THEN {'type': 'Point', 'coordinates': [center_lon, center_lat]} END center
+      FROM places WHERE name IS NOT NULL AND NOT archived),
+a AS (SELECT e.gid, list({'gid': t.gid, 'name': t.name, 'center': t.center} ORDER BY t.gid) items
+      FROM e JOIN t ON t.gid = e.r GROUP BY e.gid)
+SELECT p.gid, coalesce(a.items, []) related_list FROM places p LEFT JOIN a USING (gid) WHERE p.name IS NOT NULL
+"""

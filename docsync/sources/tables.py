@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _comparable(kind: T.DataType) -> str:
-    # Nullability is not part of the contract of a stored file.
+    # Nullability is not something a stored file guarantees.
     return kind.simpleString()
 
 
