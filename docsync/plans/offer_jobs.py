@@ -8,7 +8,6 @@ returns a DataFrame; the parameters default to the values in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docsync.operators import offers as O
 from docsync.operators import pricing as P

@@ -160,3 +160,14 @@ def test_batches_with_a_hot_shard_and_small_blocks(spark):
     got = sorted((r.batch_no, r.keys) for r in payload_batches(df, size=10, block=7).collect())
     ordered = sorted(keys, reverse=True)
     assert [ks for _, ks in got] == [ordered[i:i + 10] for i in range(0, len(ordered), 10)]
+
+
+def test_folding_reply_batches_equals_one_aggregation(spark, sf001):
+    from docsync.operators.acks import ack_events, fold_ack_events, reconcile_acks
+    replies = spark.read.parquet(f"{sf001}/push_responses.parquet")
+    acks = reconcile_acks(replies)
+    whole = {r.product_id: tuple(r) for r in ack_events(acks).collect()}
+    first = ack_events(acks.where("response_id % 3 = 0"))
+    second = ack_events(acks.where("response_id % 3 <> 0"))
+    folded = {r.product_id: tuple(r) for r in fold_ack_events(second, first).collect()}
+    assert folded == whole
