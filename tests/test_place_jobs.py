@@ -110,3 +110,12 @@ def test_two_hops_and_archived_walls(spark):
     from docsync.operators.places import container_dag
     got = {r.gid: r.containers_dag for r in container_dag(df).collect()}
     assert got[1] == [2, 3] and got[5] == []
+
+
+def test_incremental_place_documents_equal_full(spark, sf001):
+    from docsync.operators.places import place_documents
+    places = spark.read.parquet(f"{sf001}/places.parquet")
+    keys = places.where("gid % 7 = 3").select("gid")
+    full = place_documents(places).join(keys, "gid", "left_semi")
+    part = place_documents(places, keys)
+    assert sorted(map(str, part.collect())) == sorted(map(str, full.collect()))
