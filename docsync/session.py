@@ -60,10 +60,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "docsync-runs", job, uuid.uuid4().hex)
+    return os.path.join(shared_dir(spark), "docsync-runs", job, uuid.uuid4().hex)
 
 
 def cut_lineage(df):
