@@ -21,9 +21,15 @@ def _variant_text(v: Column) -> Column:
         .otherwise(F.to_json(v))
 
 
+def _alone(col: Column) -> Column:
+    """``col`` as the only element of a JSON array: text after a value breaks it."""
+    return F.concat(F.lit("["), col, F.lit("]"))
+
+
 def json_array_texts(col: Column) -> Column:
-    """Element texts when ``col`` holds a JSON array, else NULL."""
-    v = F.try_parse_json(col)
+    """Element texts when the whole of ``col`` is a JSON array, else NULL."""
+    held = F.try_variant_get(F.try_parse_json(_alone(col)), "$", "array<variant>")
+    v = F.when(F.size(held) == 1, F.get(held, 0))
     is_array = F.schema_of_variant(v).startswith("ARRAY")
     elements = F.try_variant_get(v, "$", "array<variant>")
     return F.when(is_array, F.transform(elements, _variant_text))
@@ -34,13 +40,16 @@ def attribute_entries(col: Column) -> Column:
 
     Each entry is ``struct(name, value, values)``: strings go to ``value``,
     arrays to ``values`` (element texts), other JSON values to ``value`` in
-    JSON spelling.  Broken JSON or another shape gives NULL.
+    JSON spelling.  Of a repeated name the last entry counts.  Broken JSON or
+    another shape gives NULL.
     """
-    v = F.try_parse_json(col)
-    attrs = F.try_variant_get(v, "$.attributes", "map<string, variant>")
+    held = F.from_json(_alone(col), "array<struct<attributes: map<string, variant>>>")
     # A text that is not an object, or whose attributes are not an object,
     # gives a NULL map here.
-    entries = F.array_sort(F.map_entries(attrs), lambda a, b: F.when(a.key < b.key, -1)
+    found = F.map_entries(F.when(F.size(held) == 1, F.get(held, 0)["attributes"]))
+    last = F.filter(found, lambda e, i: ~F.exists(
+        F.slice(found, i + 2, F.size(found)), lambda later: later.key == e.key))
+    entries = F.array_sort(last, lambda a, b: F.when(a.key < b.key, -1)
                            .when(a.key > b.key, 1).otherwise(0))
 
     def to_entry(e):

@@ -53,14 +53,21 @@ def title_head(col: Column) -> Column:
     return F.get(kept, 0)
 
 
+# References to numbers above the last code point, 1114111 or 10FFFF.
+_NO_CHARACTER = (r"&(?=#0*(?:[1-9][0-9]{7,}|[2-9][0-9]{6}|1[2-9][0-9]{5}|11[2-9][0-9]{4}|111[5-9][0-9]{3}"
+                 r"|1114[2-9][0-9]{2}|11141[2-9][0-9]|111411[2-9]);"
+                 r"|#[xX]0*(?:[1-9a-fA-F][0-9a-fA-F]{6,}|[2-9a-fA-F][0-9a-fA-F]{5}|1[1-9a-fA-F][0-9a-fA-F]{4});)")
+
+
 def html_unescape(col: Column) -> Column:
     """Decode HTML 4 entities once (named, '&apos;', decimal and hex forms).
 
     NULL becomes ''.  The JVM decoder does not know '&apos;', so it is first
-    rewritten to its numeric form; anything the decoder rejects stays as is.
+    rewritten to its numeric form.  A number that is no character stays as
+    written; the decoder would give up on the whole text.
     """
     text = F.coalesce(col, F.lit(""))
-    prepared = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
+    prepared = F.replace(F.regexp_replace(text, _NO_CHARACTER, "&amp;"), F.lit("&apos;"), F.lit("&#39;"))
     decoded = F.call_function(
         "try_reflect",
         F.lit("org.apache.commons.text.StringEscapeUtils"),

@@ -111,8 +111,10 @@ def grocery_documents(g: dict, keys: DataFrame | None = None, as_of: dt.datetime
     hier_fields = ["level", "category_id", "name", "parent_id", "parent_name", "is_nav", "category_priority",
                    "category_brand_priority"]
     hier_type = _array_type(hier, hier_fields)
-    docs = _nest(docs, ["product_id", "brand_id"], hier, "category_hierarchy", ["level", "category_id"],
-                 hier_fields, hier_type)
+    # A product without a brand has a hierarchy, too: null brands must meet.
+    brand = F.coalesce(F.col("brand_id").cast("string"), F.lit(""))
+    docs = _nest(docs.withColumn("_brand", brand), ["product_id", "_brand"], hier.withColumn("_brand", brand),
+                 "category_hierarchy", ["level", "category_id"], hier_fields, hier_type).drop("_brand")
     for n in range(1, LEVELS + 1):
         docs = docs.withColumn(f"category_l{n}", F.filter("category_hierarchy", _navigable_at(n)))
     items = cut_lineage(item_rows(g, heads, as_of))

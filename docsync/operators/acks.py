@@ -21,15 +21,18 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
     A body is usable when it is a JSON object whose 'response' object holds a
     'successful' and a 'failed' list with integer ids (numbers or strings).
+    Ids too long for a key match none.
     """
-    reply = F.from_json(F.col("body"), _REPLY_SCHEMA)
+    # As the only element of an array, so that text after the object breaks it.
+    held = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{_REPLY_SCHEMA}>")
+    reply = F.when(F.size(held) == 1, F.get(held, 0))
     successful = reply["response"]["successful"]
     failed = reply["response"]["failed"]
     usable = (F.col("body").isNotNull() & successful.isNotNull() & failed.isNotNull()
               & _all_ints(successful)
               & _all_ints(F.transform(failed, lambda f: f["product_id"])))
-    ok_ids = F.transform(successful, lambda x: F.trim(x).cast("bigint"))
-    failures = F.transform(failed, lambda f: F.struct(F.trim(f["product_id"]).cast("bigint").alias("id"),
+    ok_ids = F.transform(successful, lambda x: F.trim(x).try_cast("bigint"))
+    failures = F.transform(failed, lambda f: F.struct(F.trim(f["product_id"]).try_cast("bigint").alias("id"),
                                                       f["error"].alias("error")))
     return responses.select(
         "*",

@@ -162,7 +162,8 @@ def capture_orders(store: StatusStore, lines: DataFrame, offers: DataFrame, star
     hi = C.high_water_mark(lines, "ordered_at")
     hi = lo if hi is None or hi < lo else hi
     window = C.time_range_scan(lines, "ordered_at", lo, hi)
-    changes = (window.join(offers.where(F.col("product_id").isNotNull())
+    latest = window.groupBy("offer_id").agg(F.max("ordered_at").alias("ordered_at"))
+    changes = (latest.join(offers.where(F.col("product_id").isNotNull())
                            .select("offer_id", "product_id"), "offer_id")
                .groupBy("product_id").agg(F.max("ordered_at").alias("ordered_at")))
     defaults = {"target_order_updated_on": ntz(C.EPOCH)}

@@ -90,15 +90,16 @@ def attach_boosts(entities: DataFrame, key: str, settings: DataFrame, kind: str)
 
 
 def category_links(product_categories: DataFrame, categories: DataFrame, settings: DataFrame,
-                   k: int = CATEGORIES_PER_PRODUCT) -> DataFrame:
-    """Each product's distinct existing categories (lowest ``k`` ids) with fields and boost."""
+                   k: int | None = CATEGORIES_PER_PRODUCT) -> DataFrame:
+    """Each product's distinct existing categories with fields and boost: the lowest ``k`` ids, or all."""
     pairs = (product_categories.select("product_id", "category_id").distinct()
              .join(categories.select("category_id"), "category_id", "left_semi"))
-    rank = F.row_number().over(Window.partitionBy("product_id").orderBy("category_id"))
-    kept = pairs.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
+    if k is not None:
+        rank = F.row_number().over(Window.partitionBy("product_id").orderBy("category_id"))
+        pairs = pairs.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
     fields = categories.select("category_id", "name", "parent_id", "sort_order", "status")
     boosted = attach_boosts(categories, "category_id", settings, "categoryBoosts")
-    return kept.join(fields, "category_id").join(boosted, "category_id").select(
+    return pairs.join(fields, "category_id").join(boosted, "category_id").select(
         "product_id", "category_id", "name", "parent_id", "sort_order", "status", "boost")
 
 

@@ -33,17 +33,17 @@ def unexpired_prices(specials: DataFrame, as_of: dt.datetime) -> DataFrame:
     return rows.where(F.col("open_ended") | (F.col("date_end_at") > ntz(as_of)))
 
 
-def price_classes(valid: DataFrame, per_offer: int = SPECIALS_PER_OFFER) -> DataFrame:
+def price_classes(valid: DataFrame, per_offer: int | None = SPECIALS_PER_OFFER) -> DataFrame:
     """Per offer, the effective flash, promo and selling price among its valid rows.
 
-    The first ``per_offer`` rows in (priority, price, special_id) order are
-    kept (Spark limits each group before the shuffle), non-positive prices are
-    dropped, and each class takes its last row in that order.
+    The first ``per_offer`` rows (all, if None) in (priority, price, special_id)
+    order are kept (Spark limits each group before the shuffle), non-positive
+    prices are dropped, and each class takes its last row in that order.
     """
-    order = Window.partitionBy("offer_id").orderBy("priority", "price", "special_id")
-    ranked = valid.withColumn("_rank", F.row_number().over(order)) \
-        .where(F.col("_rank") <= per_offer) \
-        .where(F.col("price").isNotNull() & (F.col("price") > 0))
+    if per_offer is not None:
+        order = Window.partitionBy("offer_id").orderBy("priority", "price", "special_id")
+        valid = valid.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_offer)
+    priced = valid.where(F.col("price").isNotNull() & (F.col("price") > 0))
     flash = F.coalesce(F.col("flash_sale_id"), F.lit(0)) != 0
     promo = F.coalesce(F.col("is_promo_price"), F.lit(0)) != 0
     klass = F.when(flash, "flash").when(promo, "promo").otherwise("selling")
@@ -53,7 +53,7 @@ def price_classes(valid: DataFrame, per_offer: int = SPECIALS_PER_OFFER) -> Data
         return F.max_by(F.when(F.col("_class") == name, value),
                         F.when(F.col("_class") == name, key))
 
-    return ranked.withColumn("_class", klass).groupBy("offer_id").agg(
+    return priced.withColumn("_class", klass).groupBy("offer_id").agg(
         last_of("flash", F.col("price")).alias("flash_price"),
         last_of("flash", F.col("flash_sale_id")).alias("flash_sale_id"),
         last_of("promo", F.col("price")).alias("promo_price"),

@@ -93,14 +93,13 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     Orders are small (a handful of lines), so the basket is one bounded
     collect per order, joined back to the (offer, order) rows.
     """
-    # Both branches read the same de-duplicated projection, so Spark runs the
-    # scan and the line_id shuffle once and reuses the exchange.
-    u = unique_lines(lines.select("line_id", "order_id", "offer_id", "quantity", "price", "ordered_at"))
-    per_pair = u.groupBy("offer_id", "order_id").agg(
+    # Repeated lines change no minimum, maximum or set, so they need no removal.
+    per_pair = lines.groupBy("order_id", "offer_id").agg(
         F.min("quantity").alias("quantity"),
-        F.max("price").alias("offer_price"))
-    per_order = u.groupBy("order_id").agg(
+        F.max("price").alias("offer_price"),
+        F.max("ordered_at").alias("ordered_at"))
+    per_order = per_pair.groupBy("order_id").agg(
         F.max("ordered_at").alias("ordered_at"),
         F.array_sort(F.collect_set("offer_id")).alias("item_set"))
-    return per_pair.join(per_order, "order_id").select(
+    return per_pair.drop("ordered_at").join(per_order, "order_id").select(
         "offer_id", "order_id", "quantity", "offer_price", "ordered_at", "item_set")
