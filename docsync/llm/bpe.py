@@ -23,7 +23,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 300_000
+CACHED_PIECES = 300_000
+CACHED_PAIRS = 1_000_000
 WORD_END = "</w>"
 
 
@@ -61,7 +62,7 @@ class WordBpe:
             token = vocab[left + right]
             self.parts[token] = vocab[left], vocab[right]
             self.joined[vocab[left], vocab[right]] = token
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         # Each entry is (length, id, entry of the next shorter token that it starts with).
         self.automaton = ahocorasick.Automaton()
         texts = {symbols(t): i for t, i in vocab.items()
@@ -74,7 +75,8 @@ class WordBpe:
         self.splitter = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # Decoding: all tokens in one buffer, each followed by a blank.
         pieces = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
         self.buffer = np.frombuffer(b"".join(pieces), np.uint8)
@@ -104,46 +106,59 @@ class WordBpe:
         return False
 
     def compatible(self, left: int, right: int) -> bool:
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= 1_000_000:
-                self.fits.clear()
-            known = self.fits[left, right] = not self._crossed(left, right)
+        if len(self.fits) >= CACHED_PAIRS:
+            self.fits.clear()
+        known = self.fits[left << 32 | right] = not self._crossed(left, right)
         return known
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word (text between splits, already lower case)."""
         data = word.encode("utf-8", "surrogatepass")
         text = data[:-1].decode("latin-1") + chr(256 + data[-1])
-        # The longest token from each position: longer ones end, and so come, later.
-        longest = {end - token[0]: token for end, token in self.automaton.iter(text)}
+        # The automaton streams the longest token from each place where the last one ended.
+        longest, fits, last = self.automaton.iter_long(text), self.fits, -1
         # Each prefix has one valid encoding, so a position is entered once at most.
-        tokens: list[int] = []
-        places, tried = [], []
-        at, size, dead = -1, len(text) - 1, set()
-        option = longest[at]
+        tokens, tried, dead = [], [], set()
+        at, size, option = 0, len(text), None
         while at < size:
+            first = option is None
+            if first:
+                option = next(longest)[1]
             while option:
                 length, token, shorter = option
-                if at + length not in dead and (not tokens or self.compatible(tokens[-1], token)):
-                    tokens.append(token)
-                    places.append(at)
-                    tried.append(shorter)
-                    at += length
-                    option = longest.get(at)
-                    break
-                option = shorter
+                if at + length not in dead:
+                    fit = last < 0 or fits.get(last << 32 | token)
+                    if fit or fit is None and self.compatible(last, token):
+                        tokens.append(token)
+                        tried.append((at, shorter))
+                        last = token
+                        at += length
+                        if not first:
+                            longest = self.automaton.iter_long(text, at)
+                        option = None
+                        break
+                option, first = shorter, False
             else:
                 dead.add(at)
                 tokens.pop()
-                at, option = places.pop(), tried.pop()
+                last = tokens[-1] if tokens else -1
+                at, option = tried.pop()
+                option = option or ()
         return tokens
 
-    def _ids(self, word: str) -> bytes:
-        ids = [i for piece in self.splitter.findall(word) for i in self.encode_word(piece)]
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        known = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece that is not among the latest ones.
+
+        A full cache becomes the older one, from which pieces still in use
+        move back, so frequent ones are never worked out twice.
+        """
+        known = self.older.get(piece)
+        if known is None:
+            ids = self.encode_word(piece)
+            known = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self.pieces) >= CACHED_PIECES:
+            self.older, self.pieces = self.pieces, {}
+        self.pieces[piece] = known
         return known
 
     def _plain(self, text: str) -> bytes:
@@ -151,10 +166,8 @@ class WordBpe:
             # Letters are lowered one by one: a final sigma is no special case.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python alone
-            return self._ids(text)
-        words, new = self.words, self._ids
-        return b"".join([words.get(w) or new(w) for w in text.split()])
+        known, new = self.pieces.get, self._piece
+        return b"".join([known(p) or new(p) for p in self.splitter.findall(text)])
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
