@@ -178,3 +178,21 @@ def merge_failures(status: DataFrame, acks: DataFrame) -> DataFrame:
     error = F.when(F.col("f.f").isNotNull(), F.col("f.f")["e"]).otherwise(F.col("s.last_error"))
     return j.select("product_id", source.alias("source_log_id"), target.alias("target_log_id"),
                     error.alias("last_error"))
+
+
+def refused_keys(acks: DataFrame) -> DataFrame:
+    """Keys whose latest reply in a feed is a failure, with the failures since their last success.
+
+    ``acks`` are reconciled replies with their ``feed``.  Replies are in order
+    of (sent_at, response_id); a key sent twice in one batch counts once.
+    """
+    keys = ["feed", "product_id"]
+    replies = acks.select(*keys, "response_id", "sent_at", "ok", "error").distinct()
+    published = replies.where("ok").groupBy(*keys).agg(F.max(_order()).alias("published"))
+    since = replies.join(published, keys, "left").where(
+        F.col("published").isNull() | (_order() > F.col("published")))
+    return since.groupBy(*keys).agg(
+        F.count("*").alias("failures"), F.min("sent_at").alias("first_failed_at"),
+        F.max("sent_at").alias("last_failed_at"), F.max_by("error", _order()).alias("last_error"),
+        F.array_sort(F.collect_set("error")).alias("errors"),
+        F.max(F.col("published").isNotNull()).alias("ever_published"))

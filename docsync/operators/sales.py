@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from docsync.functions.time import months_before, ntz
 
@@ -103,3 +103,25 @@ def order_baskets(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("offer_id")).alias("item_set"))
     return per_pair.drop("ordered_at").join(per_order, "order_id").select(
         "offer_id", "order_id", "quantity", "offer_price", "ordered_at", "item_set")
+
+
+def bought_together(lines: DataFrame, offers: DataFrame, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others that most orders hold along with it.
+
+    An order counts once for each pair of its products, whatever its lines.
+    Pairs are counted in one direction and mirrored afterwards.
+    """
+    owners = offers.where(F.col("product_id").isNotNull()).select("offer_id", "product_id")
+    held = (lines.select("order_id", "offer_id").distinct().join(owners, "offer_id")
+            .select("order_id", "product_id").distinct())
+    other = held.select("order_id", F.col("product_id").alias("other_product_id"))
+    pairs = (held.join(other, "order_id").where("product_id < other_product_id")
+             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders_together")))
+    both = pairs.unionByName(pairs.select(F.col("other_product_id").alias("product_id"),
+                                          F.col("product_id").alias("other_product_id"), "orders_together"))
+    order = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")
+    totals = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .join(totals, "product_id")
+            .select("product_id", "other_product_id", "rank", "orders_together",
+                    (F.col("orders_together") / F.col("orders")).alias("share")))

@@ -366,3 +366,22 @@ a AS (SELECT t.product_id, list(s.seller_name ORDER BY t.rank) names
       WHERE t.status = 1 GROUP BY t.product_id)
 SELECT p.product_id, coalesce(names, []) seller_names FROM products p LEFT JOIN a USING (product_id)
 """
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT l.order_id, o.product_id FROM order_lines l JOIN offers o USING (offer_id)
+              WHERE o.product_id IS NOT NULL),
+pairs AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, other_product_id,
+       row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, other_product_id) AS rank,
+       orders_together,
+       orders_together / (SELECT count(*) FROM held h WHERE h.product_id = pairs.product_id) AS share
+FROM pairs QUALIFY rank <= 10
+"""
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten others most often bought in the same orders."""
+    t = Tables(spark, root)
+    return S.bought_together(t.order_lines, t.offers)

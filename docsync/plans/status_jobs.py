@@ -104,3 +104,9 @@ def payload_batches(spark: SparkSession, root: str, size: int = C.DEFAULT_BATCH_
     """Per shard, publish batches of at most ``size`` dirty keys in descending order."""
     sharded = C.shard_keys(_dirty(spark, root, "payload_batches"))
     return C.payload_batches(sharded, "product_id", size)
+
+
+def stuck_publish_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that the indexer keeps refusing: since when, how often and why."""
+    replies = Tables(spark, root).push_responses
+    return A.refused_keys(A.reconcile_acks(replies).join(replies.select("response_id", "feed"), "response_id"))

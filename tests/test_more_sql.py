@@ -1,10 +1,11 @@
-"""Place and attribute jobs compared with reference SQL."""
+"""Place, attribute and basket jobs compared with reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from docsync.plans import attribute_jobs as A
+from docsync.plans import offer_jobs as O
 from docsync.plans import place_jobs as P
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_views
@@ -16,6 +17,7 @@ CASES = {
     "place_related_list": (P.place_related_list, P.RELATED_LIST_SQL),
     "configurable_sibling_ids": (A.configurable_sibling_ids, A.SIBLING_IDS_SQL),
     "product_title_head": (A.product_title_head, A.TITLE_HEAD_SQL),
+    "products_bought_together": (O.products_bought_together, O.BOUGHT_TOGETHER_SQL),
     "catalog_variants": (A.catalog_variants, A.VARIANTS_SQL),
 }
 
