@@ -93,13 +93,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     2 ** 53.
     """
     index = cut_lineage(blocks(vectors).withColumn("block", F.monotonically_increasing_id()))
-    slots = max(1, index.count())
+    slots = max(1, index.count())  # tasks to spread the blocks over
     asked = blocks(queries).select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
                                    F.col("width").alias("q_width"),
                                    F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    order = Window.orderBy("block")
-    numbered = index.select("block").withColumn("slot", F.row_number().over(order) - 1)
-    pairs = index.join(numbered, "block").join(asked, "slot")
+    pairs = index.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")).join(asked, "slot")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
