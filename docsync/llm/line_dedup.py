@@ -43,7 +43,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_share: float = M
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``lines_removed``.
 
-    All other lines stay as they are and in order.  A null text stays null.
+    All other lines stay as they are and in order.  A null text stays null.  A
+    ``lines_removed`` that ``docs`` has already is replaced.
     """
     common = cut_lineage(boilerplate_lines(docs, host, max_share, min_pages)).select(
         F.col("host").alias("site"), F.col("lines").alias("common"))
@@ -55,5 +56,6 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_share: float = M
     removed = F.coalesce(F.size(lines) - F.size("kept"), F.lit(0))
     return (rows.withColumn("kept", kept).withColumn("removed", removed)
             .select(*[F.when(F.col("removed") > 0, F.array_join("kept", "\n")).otherwise(F.col("doc.text"))
-                      .alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns],
+                      .alias("text") if c == "text" else F.col(f"doc.`{c}`")
+                      for c in docs.columns if c != "lines_removed"],
                     F.col("removed").alias("lines_removed")))

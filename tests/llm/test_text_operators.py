@@ -100,8 +100,9 @@ def test_boilerplate_is_measured_within_a_site(spark):
 
 
 def test_boilerplate_keeps_columns_with_clashing_names(spark):
-    docs = spark.createDataFrame([(1, "a", "s", "mine", "yours")],
-                                 "doc_id long, text string, source string, common string, site string")
+    docs = spark.createDataFrame(
+        [(1, "a", "s", "mine", "yours", 7)],
+        "doc_id long, text string, source string, common string, site string, lines_removed int")
     row = line_dedup.drop_boilerplate(docs).first()
     assert (row["common"], row["site"], row["lines_removed"]) == ("mine", "yours", 0)
 
