@@ -42,8 +42,11 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_acks(responses: DataFrame) -> DataFrame:
-    """One success or failure per key sent in each reply's batch."""
+def reconcile_acks(responses: DataFrame, missing: str = NO_SUCH_ID) -> DataFrame:
+    """One success or failure per key sent in each reply's batch.
+
+    ``missing`` is the error of a key that a usable reply does not name.
+    """
     parsed = parse_replies(responses)
     keyed = parsed.select(
         "response_id", "batch_id", "sent_at", "body", "_usable", "_ok_ids", "_failures",
@@ -54,7 +57,7 @@ def reconcile_acks(responses: DataFrame) -> DataFrame:
     mine = F.filter("_failures", lambda f: f["id"] == F.col("product_id"))
     error = (F.when(ok, F.lit(None).cast("string"))
              .when(F.col("_usable") & (F.size(mine) > 0), F.element_at(mine, -1)["error"])
-             .when(F.col("_usable"), F.lit(NO_SUCH_ID))
+             .when(F.col("_usable"), F.lit(missing))
              .otherwise(F.col("body")))
     return keyed.select(
         "response_id", "batch_id", "product_id",

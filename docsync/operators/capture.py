@@ -33,6 +33,9 @@ CATALOG_STATUS = T.StructType([
         "product_id", "source_base_log_id", "source_offer_log_id",
         "target_base_log_id", "target_offer_log_id")])
 
+CATALOG_PAIRS = [("source_base_log_id", "target_base_log_id"), ("source_offer_log_id", "target_offer_log_id")]
+CATALOG_SYNC_STATUS = T.StructType([*CATALOG_STATUS.fields, T.StructField("last_error", T.StringType())])
+
 ORDER_STATUS = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("source_order_updated_on", _TS),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from docsync.functions.time import ntz
 
@@ -20,12 +20,16 @@ DEFAULT_VALID_FROM = dt.datetime(1970, 1, 1)
 DEFAULT_VALID_THRU = dt.datetime(9999, 12, 31)
 
 
+def end_time(text: Column) -> Column:
+    """When a special price ends: the zero date is the end of time, unreadable text is null."""
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    return F.when(text == ZERO_DATE, ntz(DEFAULT_VALID_THRU)).when(shaped, text.try_cast("timestamp_ntz"))
+
+
 def unexpired_prices(specials: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Special prices open-ended or ending after ``as_of``; start dates are ignored."""
-    end_text = F.col("date_end")
-    open_ended = F.coalesce(end_text == F.lit(ZERO_DATE), F.lit(False))
-    shaped = end_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    end_at = F.when(~open_ended & shaped, end_text.try_cast("timestamp_ntz"))
+    open_ended = F.coalesce(F.col("date_end") == F.lit(ZERO_DATE), F.lit(False))
+    end_at = F.when(~open_ended, end_time(F.col("date_end")))
     rows = specials.select(
         "special_id", "offer_id", "price", "priority", "date_start",
         end_at.alias("date_end_at"), open_ended.alias("open_ended"),

@@ -42,7 +42,8 @@ def trailing_sales(offers: DataFrame, lines: DataFrame, as_of: dt.datetime,
         F.sum("discount").alias("order_discount_amount"),
         F.sum("points_earned").alias("order_loyalty_earned"),
         F.max("ordered_at").alias("order_last_dt"),
-        F.avg(_line_discount_pct()).alias("order_discount_pct_avg"),
+        # In decimals, as a sum of doubles depends on their order.
+        F.avg(_line_discount_pct().cast("decimal(30,12)")).cast("double").alias("order_discount_pct_avg"),
     )
     j = offers.select("offer_id").join(agg, "offer_id", "left")
     return j.select(

@@ -15,9 +15,10 @@ from docsync.operators import capture as K
 from docsync.operators import changes as C
 from docsync.operators import offers as O
 from docsync.operators import products as PR
+from docsync.operators.staleness import indirect_changes
 from docsync.plans.offer_jobs import OFFER_ROLLUP_SQL, TOP_OFFERS_SQL, rollup_for
 from docsync.plans.params import (DEFAULT_AS_OF, DEFAULT_LOG_SINCE, DEFAULT_MERGE_SPLIT,
-                                  DEFAULT_ORDERS_FROM, DEFAULT_ORDERS_UNTIL)
+                                  DEFAULT_ORDERS_FROM, DEFAULT_ORDERS_UNTIL, DEFAULT_QUARTER)
 from docsync.session import new_run_dir
 from docsync.sources.tables import Tables
 
@@ -333,3 +334,36 @@ SELECT k.product_id, coalesce(a.n, 0) offer_count, coalesce(a.s, []) sellers, r.
        r.order_count, r.order_quantity, r.order_gsv
 FROM k JOIN r USING (product_id) LEFT JOIN a USING (product_id)
 """
+
+
+INDIRECT_CHANGES_SQL = r"""
+WITH RECURSIVE up AS (
+  SELECT category_id, category_id above FROM categories
+  UNION SELECT up.category_id, c.parent_id FROM up JOIN categories c ON c.category_id = up.above WHERE c.parent_id > 0),
+s AS (
+  SELECT p.product_id, TRY_CAST(trim(x, E' \t\n\r') AS BIGINT) thing
+  FROM products p, unnest(string_split(coalesce(p.configurable_with, ''), ',')) t(x) WHERE p.is_configurable = 1
+    AND regexp_matches(trim(x, E' \t\n\r'), '^[+-]?[0-9]+$')),
+e AS (
+  SELECT s.product_id, 'sibling' cause, thing, modified_at moment FROM s JOIN products v ON v.product_id = thing
+  WHERE thing <> s.product_id
+  UNION ALL SELECT l.product_id, 'category', above, modified_at FROM product_categories l JOIN up USING (category_id)
+  JOIN categories c ON c.category_id = above
+  UNION ALL SELECT product_id, 'seller', seller_id, s.modified_at FROM offers JOIN sellers s USING (seller_id)
+  UNION ALL SELECT product_id, 'review', review_id, added_at FROM reviews
+  UNION ALL SELECT product_id, 'review', review_id, modified_at FROM reviews
+  UNION ALL SELECT product_id, 'price_end', special_id, try_cast(date_end AS TIMESTAMP)
+  FROM special_prices JOIN offers USING (offer_id)
+  WHERE regexp_full_match(date_end, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')),
+g AS (SELECT product_id FROM change_log WHERE logged_at >= '2024-04-01' AND logged_at < '2024-07-01'
+      UNION SELECT old_product_id FROM change_log WHERE logged_at >= '2024-04-01' AND logged_at < '2024-07-01')
+SELECT product_id, cause, count(DISTINCT thing) changes, max(moment) last_changed_at,
+       product_id IN (SELECT product_id FROM g WHERE product_id IS NOT NULL) logged
+FROM e WHERE moment >= '2024-04-01' AND moment < '2024-07-01' AND product_id IN (SELECT product_id FROM products)
+GROUP BY product_id, cause
+"""
+
+
+def indirect_document_changes(spark: SparkSession, root: str, window=DEFAULT_QUARTER) -> DataFrame:
+    """Products whose document went stale through a sibling, category, seller, review or price end."""
+    return indirect_changes(Tables(spark, root), *window)

@@ -13,7 +13,8 @@ from docsync.operators import offers as O
 from docsync.operators import pricing as P
 from docsync.operators import products as PR
 from docsync.operators import sales as S
-from docsync.plans.params import DEFAULT_AS_OF
+from docsync.operators.price_timeline import price_timeline
+from docsync.plans.params import DEFAULT_AS_OF, DEFAULT_YEAR
 from docsync.sources.tables import Tables
 
 
@@ -385,3 +386,35 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """For each product, the ten others most often bought in the same orders."""
     t = Tables(spark, root)
     return S.bought_together(t.order_lines, t.offers)
+
+
+PRICE_TIMELINE_SQL = r"""
+WITH r AS (
+  SELECT offer_id, price, priority, special_id,
+         CASE WHEN coalesce(flash_sale_id, 0) <> 0 THEN 1 WHEN coalesce(is_promo_price, 0) <> 0 THEN 2 ELSE 3 END kind,
+         greatest(coalesce(date_start, TIMESTAMP '2024-01-01'), TIMESTAMP '2024-01-01') since,
+         least(CASE WHEN date_end = '0000-00-00 00:00:00' THEN TIMESTAMP '9999-12-31'
+                    WHEN regexp_full_match(date_end, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                    THEN try_cast(date_end AS TIMESTAMP) END, TIMESTAMP '2025-01-01') until,
+         date_end
+  FROM special_prices WHERE price > 0),
+ok AS (SELECT * FROM r WHERE since < until AND (date_end = '0000-00-00 00:00:00' OR (
+         regexp_full_match(date_end, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND try_cast(date_end AS TIMESTAMP) IS NOT NULL))),
+m AS (SELECT offer_id, TIMESTAMP '2024-01-01' moment FROM offers UNION SELECT offer_id, since FROM ok
+      UNION SELECT offer_id, until FROM ok WHERE until < TIMESTAMP '2025-01-01'),
+k AS (SELECT m.offer_id, moment, arg_max(price, (priority, price, special_id)) price
+      FROM m JOIN ok ON ok.offer_id = m.offer_id AND since <= moment AND moment < until GROUP BY m.offer_id, moment, kind),
+p AS (SELECT m.offer_id, m.moment, least(any_value(list_price), min(k.price)) price
+      FROM m JOIN offers o ON o.offer_id = m.offer_id LEFT JOIN k ON k.offer_id = m.offer_id AND k.moment = m.moment
+      WHERE list_price IS NOT NULL GROUP BY m.offer_id, m.moment),
+c AS (SELECT * FROM p QUALIFY lag(price) OVER (PARTITION BY offer_id ORDER BY moment) IS DISTINCT FROM price)
+SELECT offer_id, moment valid_from,
+       coalesce(lead(moment) OVER (PARTITION BY offer_id ORDER BY moment), TIMESTAMP '2025-01-01') valid_to, price
+FROM c
+"""
+
+
+def offer_price_timeline(spark: SparkSession, root: str, year=DEFAULT_YEAR) -> DataFrame:
+    """Each offer's lowest price over a year, as periods that do not overlap."""
+    t = Tables(spark, root)
+    return price_timeline(t.offers, t.special_prices, *year)

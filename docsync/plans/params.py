@@ -15,3 +15,6 @@ DEFAULT_ORDERS_FROM = dt.datetime(2024, 12, 1)
 DEFAULT_ORDERS_UNTIL = dt.datetime(2024, 12, 31)
 # Split point between an already published status and a new batch of changes.
 DEFAULT_MERGE_SPLIT = dt.datetime(2024, 7, 1)
+# Year of the price timeline, and the quarter searched for indirect document changes.
+DEFAULT_YEAR = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+DEFAULT_QUARTER = dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1)
