@@ -1,8 +1 @@
-"""Grocery documents: one document per (variant, product) with per-zone items.
-
-The operators take DataFrames shaped like the grocery source tables:
-variants, products, product-variant links, brands, brand priority rules,
-items, logins, zones, cities, states, countries, service areas, delivery
-days, alternative price listings, quantity caps, cart rows, orders, order
-items, storefronts and media.  Column names follow ``docsync.grocery.schemas``.
-"""
+"""Grocery documents: variants of products with the items that vendors sell in delivery zones."""

@@ -1,148 +1,124 @@
-"""The grocery document: a variant of a product with its per-zone items."""
+"""The grocery document: a variant of a product with the items sold in each zone."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.text import title_head
 from docsync.grocery import operators as G
 from docsync.operators.categories import clean_categories, fmcg_hierarchy
+from docsync.operators.sales import bought_together
+from docsync.plans.params import DEFAULT_AS_OF
 from docsync.session import cut_lineage
+from docsync.sources.tables import Tables
 
-DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 LEVELS = 5
-
-
-def _nest(parents: DataFrame, key: list[str], children: DataFrame, name: str, order: list[str],
-          fields: list[str], element_type: str) -> DataFrame:
-    agg = children.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct(*order, *[f for f in fields if f not in order]))).alias("_k"))
-    j = parents.join(agg, key, "left")
-    nested = F.transform(F.coalesce("_k", F.array()), lambda k: F.struct(*[k[f].alias(f) for f in fields]))
-    return j.withColumn(name, F.coalesce(nested, F.array().cast(element_type))).drop("_k")
-
-
-def _array_type(df: DataFrame, fields: list[str]) -> str:
-    return "array<struct<" + ",".join(f"{f}:{df.schema[f].dataType.simpleString()}" for f in fields) + ">>"
-
-
-def _navigable_at(level: int):
-    return lambda c: (c["level"] == level) & (c["is_nav"] == 1)
-
-
-def variant_rows(g: dict, keys: DataFrame | None = None) -> DataFrame:
-    """One row per (variant, product) link with product, brand and brand priority."""
-    variants = g["variants"]
+HIERARCHY_FIELDS = ["level", "category_id", "name", "parent_id", "parent_name", "is_nav", "category_priority",
+                    "category_brand_priority"]
+
+
+def _listed(parents: DataFrame, children: DataFrame, key: str, name: str, record: Column) -> DataFrame:
+    """``parents`` with their ``children`` as an ordered array, empty without any."""
+    kids = children.groupBy(F.col(key).alias("_key")).agg(F.array_sort(F.collect_list(record)).alias(name))
+    return (parents.join(kids, F.col(key) == F.col("_key"), "left").drop("_key")
+            .withColumn(name, F.coalesce(name, F.array().cast(kids.schema[name].dataType))))
+
+
+def category_hierarchy(t: Tables, variants: DataFrame) -> DataFrame:
+    """Per product and brand of ``variants``: the categories under the Fmcg anchor, scored.
+
+    The brand-category score of a level takes half of its parent's.  It depends on
+    brand and category alone, so it is worked out once for all products.
+    """
+    scores = cut_lineage(G.priority_scores(t.grocery_variants))
+    owners = variants.where("product_id IS NOT NULL").select("product_id", "brand_id").distinct()
+    assigned = t.product_categories.distinct().join(owners.select("product_id").distinct(), "product_id", "left_semi")
+    rows = cut_lineage(fmcg_hierarchy(assigned, t.categories).join(owners, "product_id"))
+    nodes = rows.select("brand_id", "category_id", "parent_id", "level").distinct()
+    nodes = G.attach_score(nodes, scores, F.col("brand_id"), F.col("category_id"), "category_brand_priority")
+    nodes = G.decayed_priority(nodes).select(F.col("brand_id").alias("_brand"), F.col("category_id").alias("_node"),
+                                             "category_brand_priority")
+    rows = G.attach_score(rows, scores, F.lit(None).cast("bigint"), F.col("category_id"), "category_priority")
+    return (rows.join(nodes, F.col("brand_id").eqNullSafe(F.col("_brand")) & (F.col("category_id") == F.col("_node")))
+            .select("product_id", "brand_id", *HIERARCHY_FIELDS))
+
+
+def item_rows(t: Tables, variants: DataFrame | None, as_of: dt.datetime) -> DataFrame:
+    """Located items with prices, listings, areas, cart measures and what is bought along with them."""
+    items, cart = t.grocery_items, t.grocery_cart_lines
+    if variants is not None:
+        items = items.join(variants.select("variant_id"), "variant_id", "left_semi")
+        ours = items.select("item_id")
+        orders = cart.join(ours, "item_id", "left_semi").select("order_id").distinct()
+        mates = bought_together(_as_lines(cart.join(orders, "order_id", "left_semi")), _as_offers(t.grocery_items))
+        cart = cart.join(ours, "item_id", "left_semi")
+    else:
+        mates = bought_together(_as_lines(cart), _as_offers(items))
+    along = mates.groupBy(F.col("product_id").alias("item_id")).agg(F.array_sort(F.collect_list(F.struct(
+        "rank", F.col("other_product_id").alias("item_id"), "orders_together"))).alias("bought_with"))
+    listing = F.transform(G.listings_in_use(F.col("listings")), lambda x: F.struct(
+        x["listing_id"].alias("listing_id"), x["serial_no"].alias("serial_no"), x["vendor_id"].alias("vendor_id"),
+        x["average_price"].alias("average_price"), x["display_price"].alias("display_price"),
+        x["customer_price"].alias("customer_price"), x["status"].alias("status"),
+        G.margin(x["customer_price"]).alias("margin"),
+        G.discount_percent(x["display_price"], x["customer_price"]).alias("discount_percent")))
+    rows = G.with_cart(G.item_locations(items, t.grocery_zones, t.places), cart, as_of).join(along, "item_id", "left")
+    return rows.select(
+        "item_id", "variant_id", "login_id", "zone_id", "zone_code", "zone_status", "city", "state", "country",
+        "postal_codes", "areas", "customer_price", "display_price", G.margin(F.col("customer_price")).alias("margin"),
+        G.discount_percent(F.col("display_price"), F.col("customer_price")).alias("discount_percent"),
+        "shipping_charge", "deal_text", "max_quantity", "status", "modified_at",
+        G.first_delivery_days(F.col("delivery_days")).alias("delivery_days"),
+        F.coalesce(listing, F.array()).alias("listings"),
+        F.array_distinct(F.coalesce("storefronts", F.array())).alias("storefronts"),
+        "order_count", "gsv", "quantity_sold", F.coalesce("bought_with", F.array()).alias("bought_with"))
+
+
+def _as_lines(cart: DataFrame) -> DataFrame:
+    return cart.where("order_id IS NOT NULL").select("order_id", F.col("item_id").alias("offer_id"))
+
+
+def _as_offers(items: DataFrame) -> DataFrame:
+    return items.select(F.col("item_id").alias("offer_id"), F.col("item_id").alias("product_id"))
+
+
+def grocery_documents(t: Tables, keys: DataFrame | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One document per variant, or per variant named in ``keys`` (variant_id).
+
+    A variant whose product is unknown keeps its items and has no categories.
+    Whole orders are not nested, as a best-selling item has too many of them: an
+    item lists its ten closest companions, and ``order_baskets`` has the orders.
+    """
+    variants = t.grocery_variants
     if keys is not None:
         variants = variants.join(keys.select("variant_id").distinct(), "variant_id", "left_semi")
-    brand_score = G.scoped_priority(g["brand_priority"], "brand")
-    return (variants.join(g["product_variants"], variants["variant_id"] == F.col("ref_m_variant_id"))
-            .join(g["products"].select("product_id", F.col("codesufx").alias("product_code"),
-                                       F.col("name").alias("product_name"),
-                                       F.col("status").alias("product_status"), F.col("brand").alias("brand_id")),
-                  F.col("ref_m_product_id") == F.col("product_id"))
-            .join(g["brands"].select(F.col("brands_id").alias("brand_id"), F.col("name").alias("brand_name"),
-                                     "brand_code", F.col("status").alias("brand_status")), "brand_id", "left")
-            .join(brand_score.withColumnRenamed("brandid", "brand_id"), "brand_id", "left")
-            .select("variant_id", "variant_code", F.col("title").alias("variant_title"),
-                    F.col("notes").alias("variant_notes"),
-                    F.col("full_description").alias("variant_full_description"),
-                    F.col("modify_date").alias("variant_modified_dt"), F.col("status").alias("variant_status"),
-                    "product_id", "product_code", "product_name", "product_status", "brand_name", "brand_code",
-                    "brand_status", "brand_id", G.score_or_zero(F.col("score")).alias("brand_priority"),
-                    title_head(F.col("title")).alias("variant_title_head")))
-
-
-def category_hierarchy(g: dict, heads: DataFrame) -> DataFrame:
-    """Per product: its Fmcg hierarchy with category and brand-category scores, decayed."""
-    products = heads.select("product_id", "brand_id").distinct()
-    assigned = g["product_categories"].join(products.select("product_id"), "product_id", "left_semi")
-    rows = fmcg_hierarchy(assigned, g["categories"]).join(products, "product_id")
-    cat_score = G.scoped_priority(g["brand_priority"], "category").withColumnRenamed("score", "_cs")
-    pair_score = G.scoped_priority(g["brand_priority"], "brand_category").withColumnRenamed("score", "_ps")
-    rows = (rows.join(cat_score, rows["category_id"] == cat_score["categoryid"], "left").drop("categoryid")
-            .join(pair_score, (rows["category_id"] == pair_score["categoryid"])
-                  & (rows["brand_id"] == pair_score["brandid"]), "left").drop("categoryid", "brandid"))
-    rows = rows.select("product_id", "brand_id", "category_id", "name", "parent_id", "parent_name", "level",
-                       "is_nav",
-                       G.score_or_zero(F.col("_cs")).alias("category_priority"),
-                       G.score_or_zero(F.col("_ps")).alias("category_brand_priority"))
-    return G.decayed_priority(rows)
-
-
-def item_rows(g: dict, heads: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Located items of the variants with prices, listings, caps, areas,
-    delivery days and cart measures; one row per item and listing."""
-    items = g["items"].join(heads.select(F.col("variant_id").alias("ref_product_id")).distinct(),
-                            "ref_product_id", "left_semi")
-    located = G.item_locations(items, g["logins"], g["zones"], g["cities"], g["states"], g["countries"])
-    priced = G.alternate_listings(G.item_prices(located), g["listings"])
-    caps = g["caps"].groupBy("item_id").agg(F.max("maxqty").alias("max_quantity"))
-    areas = G.service_areas(g["zones"], g["areas"])
-    days = G.first_delivery_days(items, g["delivery_days"])
-    cart = G.trailing_cart(items, g["cart"].join(items.select(F.col("item_id").alias("ref_item_id")),
-                                                 "ref_item_id", "left_semi"), as_of)
-    return (priced.join(caps, "item_id", "left").join(areas, "zone_id", "left").join(days, "item_id", "left")
-            .join(cart, "item_id", "left")
-            .withColumn("postal_codes", G.postal_codes(F.col("postal_codes")))
-            .withColumn("deal_count", F.trim(F.col("deals")).try_cast("int")))
-
-
-def grocery_documents(g: dict, keys: DataFrame | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One document per (variant, product) link."""
-    heads = cut_lineage(variant_rows(g, keys))
-    docs = heads
-    media = g["media"].select(F.col("entity_id").alias("variant_id"), F.col("multimedia_id").alias("_order"),
-                              F.col("full_path").alias("media_url"),
-                              F.col("thumbnail_full_path").alias("thumbnail_url")) \
-        .withColumn("_order", -F.col("_order"))
-    docs = _nest(docs, ["variant_id"], media, "media", ["_order"], ["media_url", "thumbnail_url"],
-                 "array<struct<media_url:string,thumbnail_url:string>>")
-    cats = clean_categories(g["categories"]).drop("status")
-    assigned = g["product_categories"].join(heads.select("product_id").distinct(), "product_id", "left_semi") \
-        .join(cats, "category_id")
-    cat_fields = ["category_id", "name", "parent_id", "parent_name", "is_nav"]
-    docs = _nest(docs, ["product_id"], assigned, "categories", ["category_id"], cat_fields,
-                 _array_type(assigned, cat_fields))
-    hier = category_hierarchy(g, heads)
-    hier_fields = ["level", "category_id", "name", "parent_id", "parent_name", "is_nav", "category_priority",
-                   "category_brand_priority"]
-    hier_type = _array_type(hier, hier_fields)
-    # A product without a brand has a hierarchy, too: null brands must meet.
-    brand = F.coalesce(F.col("brand_id").cast("string"), F.lit(""))
-    docs = _nest(docs.withColumn("_brand", brand), ["product_id", "_brand"], hier.withColumn("_brand", brand),
-                 "category_hierarchy", ["level", "category_id"], hier_fields, hier_type).drop("_brand")
-    for n in range(1, LEVELS + 1):
-        docs = docs.withColumn(f"category_l{n}", F.filter("category_hierarchy", _navigable_at(n)))
-    items = cut_lineage(item_rows(g, heads, as_of))
-    # Default prices over distinct items, so several listings of one item count once.
-    prices = items.select("ref_product_id", "item_id", "customer_price", "display_price").distinct() \
-        .groupBy(F.col("ref_product_id").alias("variant_id")) \
-        .agg(F.median(F.col("customer_price")).cast("double").alias("_c"),
-             F.max("display_price").cast("double").alias("_d"))
-    docs = docs.join(prices, "variant_id", "left")
-    c, d = F.coalesce("_c", F.lit(0.0)), F.coalesce("_d", F.lit(0.0))
-    docs = docs.withColumn("default_customer_price", c).withColumn("default_display_price", d) \
-        .withColumn("default_discount_percent", F.when(d > 0, (d - c) * 100.0 / d).otherwise(F.lit(0.0))) \
-        .drop("_c", "_d")
-    item_keys = items.select("item_id").distinct()
-    touched = g["order_items"].join(item_keys, "item_id", "left_semi").select("order_id").distinct()
-    baskets = G.order_baskets(g["orders"], g["order_statuses"],
-                              g["order_items"].join(touched, "order_id", "left_semi")) \
-        .join(item_keys, "item_id", "left_semi")
-    basket_fields = ["order_id", "user_id", "status_code", "updated_on", "geo_id", "parent_order_id",
-                     "total_offer_price", "total_order_value", "quantity", "offer_price", "item_set"]
-    items = _nest(items, ["item_id"], baskets, "orders", ["order_id"], basket_fields,
-                  _array_type(baskets, basket_fields))
-    fronts = G.storefront_links(g["storefronts"], g["storefront_items"].join(item_keys, "item_id", "left_semi"))
-    front_type = "array<" + fronts.schema["storefront"].dataType.simpleString() + ">"
-    agg_fronts = fronts.groupBy("item_id").agg(F.array_sort(F.collect_list("storefront")).alias("_f"))
-    items = items.join(agg_fronts, "item_id", "left") \
-        .withColumn("storefronts", F.coalesce("_f", F.array().cast(front_type))).drop("_f")
-    items = items.withColumnRenamed("ref_product_id", "variant_id")
-    item_fields = [c for c in items.columns if c not in ("variant_id", "created_by", "deals")]
-    return _nest(docs, ["variant_id"], items, "items", ["item_id"], item_fields,
-                 _array_type(items, item_fields))
+    scores = G.priority_scores(t.grocery_variants)
+    docs = G.attach_score(variants, scores, F.col("brand_id"), F.lit(None).cast("bigint"), "brand_priority")
+    docs = docs.select("variant_id", "product_id", "code", "title", title_head(F.col("title")).alias("title_head"),
+                       "notes", "status", "modified_at", "brand_id", F.trim("brand_name").alias("brand_name"),
+                       "brand_priority", F.reverse(F.coalesce("media", F.array())).alias("media"))
+    assigned = t.product_categories.distinct().join(clean_categories(t.categories), "category_id")
+    docs = _listed(docs, assigned, "product_id", "categories",
+                   F.struct("category_id", "name", "parent_id", "parent_name", "is_nav"))
+    tree = (category_hierarchy(t, variants).groupBy("product_id", "brand_id")
+            .agg(F.array_sort(F.collect_list(F.struct(*HIERARCHY_FIELDS))).alias("category_hierarchy"))
+            .select(F.col("product_id").alias("_product"), F.col("brand_id").alias("_brand"), "category_hierarchy"))
+    docs = docs.join(tree, (F.col("product_id") == F.col("_product")) & F.col("brand_id").eqNullSafe(F.col("_brand")),
+                     "left").drop("_product", "_brand")
+    docs = docs.withColumn("category_hierarchy", F.coalesce("category_hierarchy", F.array()))
+    levels = [F.filter("category_hierarchy", lambda c, n=n: (c["level"] == n) & (c["is_nav"] == 1))
+              .alias(f"category_l{n}") for n in range(1, LEVELS + 1)]
+    items = item_rows(t, None if keys is None else variants, as_of)
+    fields = [c for c in items.columns if c != "variant_id"]
+    items = items.groupBy("variant_id").agg(
+        F.median("customer_price").cast("double").alias("price"), F.max("display_price").cast("double").alias("display"),
+        F.array_sort(F.collect_list(F.struct(*fields))).alias("items"))
+    price, display = F.coalesce("price", F.lit(0.0)), F.coalesce("display", F.lit(0.0))
+    return docs.select("*", *levels).join(items, "variant_id", "left").select(
+        *docs.columns, *[f"category_l{n}" for n in range(1, LEVELS + 1)],
+        price.alias("default_customer_price"), display.alias("default_display_price"),
+        F.when(display > 0, (display - price) * 100 / display).otherwise(0.0).alias("default_discount_percent"),
+        F.coalesce("items", F.array()).alias("items"))

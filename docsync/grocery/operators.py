@@ -1,14 +1,18 @@
-"""Grocery operators: item locations, listings, service areas, priorities, baskets."""
+"""Grocery operators: item locations, listings, service areas, cart measures, priorities.
+
+An item's listings, delivery days and storefronts and a zone's areas lie in the
+row itself, so they are read with array functions and need no shuffle.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from docsync.functions.time import months_before, ntz
 
 from docsync.functions.text import split_clean
+from docsync.functions.time import months_before, ntz
 from docsync.session import cut_lineage
 
 # Score of a priority rule: this constant minus the rule's priority.
@@ -19,169 +23,124 @@ DECAY_FACTOR = 0.5
 CART_MONTHS = 2
 
 
-def _lower_cost(billing, cost):
-    """Billing price when it is below cost, else cost (a NULL billing price uses cost)."""
-    return F.when(billing < cost, billing).otherwise(cost)
+def _ids(values: Column) -> Column:
+    return F.coalesce(values, F.array().cast("array<bigint>"))
 
 
-def _discount_1dp(display, customer):
-    pct = F.when(display > 0, (display - customer) * 100 / display).otherwise(F.lit(0))
-    return pct.cast("decimal(8,1)").cast("double")
+def margin(price: Column) -> Column:
+    """Price minus the lower of billing price and cost; a null billing price uses cost."""
+    basis = F.when(F.col("billing_price") < F.col("cost_price"), F.col("billing_price")).otherwise(F.col("cost_price"))
+    return (price - basis).cast("decimal(18,4)")
 
 
-def item_locations(items: DataFrame, logins: DataFrame, zones: DataFrame, cities: DataFrame,
-                   states: DataFrame, countries: DataFrame) -> DataFrame:
-    """Items placed by their creator's login, its zone, and the zone's city,
-    state and country.  A missing link drops the item; status flags are
-    carried, not filtered."""
-    return (items
-            .join(logins.select("login_id", F.col("zonal_code_id"), F.col("status").alias("login_status")),
-                  items["created_by"] == F.col("login_id"))
-            .join(zones.select(F.col("id").alias("zone_id"), "zonal_code", F.col("status").alias("zone_status"),
-                               F.col("postal_code").alias("postal_codes"), F.col("gid").alias("zone_gid"),
-                               F.col("city_name").alias("city"), F.col("state_name").alias("state"),
-                               F.col("country_name").alias("country"), "city_id", "state_id", "country_id"),
-                  F.col("zonal_code_id") == F.col("zone_id"))
-            .join(cities.select("city_id", F.col("status").alias("city_status"),
-                                F.col("isfmcg").alias("city_is_fmcg")), "city_id")
-            .join(states.select("state_id", F.col("status").alias("state_status"),
-                                F.col("isfmcg").alias("state_is_fmcg")), "state_id")
-            .join(countries.select("country_id", F.col("status").alias("country_status")), "country_id")
-            .drop("login_id", "zonal_code_id"))
+def discount_percent(display: Column, customer: Column) -> Column:
+    """Discount against the display price to one decimal; 0 unless there is a display price."""
+    return F.when(display > 0, F.round((display - customer) * 100 / display, 1)).otherwise(F.lit(0)).cast("double")
 
 
-def item_prices(items: DataFrame) -> DataFrame:
-    """Margin (price minus the lower of billing price and cost) and the
-    one-decimal discount of the customer price against the display price."""
-    return items.select(
-        "*",
-        (F.col("customer_price") - _lower_cost(F.col("billing_price"), F.col("cost"))).alias("margin"),
-        _discount_1dp(F.col("display_price"), F.col("customer_price")).alias("discount_percent"))
+def first_delivery_days(entries: Column) -> Column:
+    """The days of the first active delivery time, 0 when there is none."""
+    active = F.filter(entries, lambda e: (e["status"] == 1) & e["days"].isNotNull())
+    return F.coalesce(F.get(active, 0)["days"], F.lit(0))
 
 
-def alternate_listings(items: DataFrame, listings: DataFrame) -> DataFrame:
-    """Attach alternative price listings with a positive serial number.
+def service_areas(areas: Column, own_place: Column) -> Column:
+    """Places of a zone's active areas, ascending and with repeats, then the zone's own place."""
+    active = F.transform(F.filter(areas, lambda a: a["status"] == 1), lambda a: a["place_gid"])
+    known = F.filter(F.concat(F.sort_array(_ids(active)), F.array(own_place)), lambda p: p.isNotNull())
+    return known
 
-    Items without one stay (NULL listing fields); an item with several
-    different listings appears once per listing.
-    """
-    kept = listings.where(F.coalesce(F.col("sno"), F.lit(0)) > 0).select(
-        F.col("item_id").alias("_pla_item"), F.col("sno").alias("pla_sno"),
-        F.col("average_price").alias("pla_average_price"), F.col("display_price").alias("pla_display_price"),
-        F.col("customer_price").alias("pla_customer_price"), F.col("vendor_id").alias("pla_vendor_id"),
-        F.col("status").alias("pla_status")).distinct()
-    j = items.join(kept, items["item_id"] == kept["_pla_item"], "left").drop("_pla_item")
-    return j.select(
-        "*",
-        (F.col("pla_customer_price") - _lower_cost(F.col("billing_price"), F.col("cost"))).alias("pla_margin"),
-        F.when(F.col("pla_sno").isNotNull(),
-               _discount_1dp(F.col("pla_display_price"), F.col("pla_customer_price")))
-        .alias("pla_discount_percent"))
-
-
-def service_areas(zones: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per zone, its active service area ids (ascending, repeats kept) with
-    the zone's own place id appended."""
-    active = areas.where(F.col("status") == 1).groupBy("refzoneid").agg(
-        F.sort_array(F.collect_list("geoserviceareaid")).alias("_areas"))
-    j = zones.select("id", "gid").join(active, zones["id"] == active["refzoneid"], "left")
-    listed = F.coalesce(F.col("_areas"), F.array().cast("array<bigint>"))
-    return j.select(F.col("id").alias("zone_id"),
-                    F.when(F.col("gid").isNull(), listed)
-                    .otherwise(F.concat(listed, F.array(F.col("gid").cast("bigint")))).alias("areas"))
-
-
-def first_delivery_days(items: DataFrame, days: DataFrame) -> DataFrame:
-    """Per item, the active delivery-day value of its lowest row id, 0 when none."""
-    first = days.where(F.col("status") == 1).groupBy("item_id").agg(
-        F.min_by("delivery_days", "row_id").alias("_days"))
-    j = items.select("item_id").join(first, "item_id", "left")
-    return j.select("item_id", F.coalesce("_days", F.lit(0)).cast("int").alias("delivery_days"))
-
-
-def scoped_priority(rules: DataFrame, scope: str) -> DataFrame:
-    """Score per key of one scope ('brand', 'category' or 'brand_category').
-
-    A rule belongs to a scope when exactly that scope's columns are set and
-    every other scope column (zone, area included) is NULL.  Score is
-    1000001 - priority; with several rules for one key the best score counts.
-    Keys without a rule score 0 when joined with ``score_or_zero``.
+
+def listings_in_use(listings: Column) -> Column:
+    """Alternative price listings with a positive serial number, the first of each id."""
+    used = F.filter(listings, lambda x: (x["serial_no"] > 0) & x["listing_id"].isNotNull())
+    ids = F.transform(used, lambda x: x["listing_id"])
+    return F.filter(used, lambda x, i: F.array_position(ids, x["listing_id"]) == i + 1)
+
+
+def storefront_ids(storefronts: Column) -> Column:
+    """Distinct ids of the shelves that show an item, whatever their status and dates."""
+    ids = F.filter(F.transform(storefronts, lambda s: s["storefront_id"]), lambda s: s.isNotNull())
+    return F.sort_array(F.array_distinct(_ids(ids)))
+
+
+def zone_places(zones: DataFrame, places: DataFrame) -> DataFrame:
+    """Zones whose city, state and country exist, with their names, areas and postal codes."""
+    rows = zones
+    for kind in ("city", "state", "country"):
+        rows = rows.join(places.select(F.col("gid").alias(f"{kind}_gid"), F.col("name").alias(kind)), f"{kind}_gid")
+    return rows.select("zone_id", F.col("code").alias("zone_code"), F.col("status").alias("zone_status"),
+                       "city", "state", "country", split_clean(F.col("postal_codes"), ";").alias("postal_codes"),
+                       service_areas(F.col("areas"), F.col("place_gid")).alias("areas"))
+
+
+def item_locations(items: DataFrame, zones: DataFrame, places: DataFrame) -> DataFrame:
+    """Items placed by the zone of the login that made them; a missing link drops the item."""
+    return items.join(zone_places(zones, places), "zone_id")
+
+
+def trailing_cart(cart: DataFrame, as_of: dt.datetime, months: int = CART_MONTHS) -> DataFrame:
+    """Per item, what was put into carts after ``as_of`` minus whole calendar months."""
+    return (cart.where(F.col("added_at") > ntz(months_before(as_of, months))).groupBy("item_id")
+            .agg(F.countDistinct("order_id").alias("order_count"),
+                 F.sum("total_price").cast("decimal(38,4)").alias("gsv"),
+                 F.sum("quantity").alias("quantity_sold")))
+
+
+def with_cart(items: DataFrame, cart: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``items`` with their trailing cart measures, 0 where nothing was bought."""
+    return items.join(trailing_cart(cart, as_of), "item_id", "left").fillna(
+        0, ["order_count", "quantity_sold"]).withColumn(
+        "gsv", F.coalesce("gsv", F.lit(0).cast("decimal(38,4)")))
+
+
+def order_baskets(cart: DataFrame) -> DataFrame:
+    """One row per order: its buyer, state and items with least quantity and highest price."""
+    lines = (cart.where(F.col("order_id").isNotNull()).groupBy("order_id", "item_id")
+             .agg(F.min("quantity").alias("quantity"), F.max("total_price").alias("total_price"),
+                  F.max(F.struct("order_updated_at", "order_status", "user_id")).alias("last")))
+    return (lines.groupBy("order_id")
+            .agg(F.max("last").alias("last"), F.sum("total_price").cast("decimal(38,4)").alias("order_value"),
+                 F.array_sort(F.collect_list(F.struct("item_id", "quantity", "total_price"))).alias("items"))
+            .select("order_id", F.col("last.user_id").alias("user_id"),
+                    F.lower(F.trim("last.order_status")).alias("order_status"),
+                    F.col("last.order_updated_at").alias("order_updated_at"), "order_value", "items"))
+
+
+def priority_scores(variants: DataFrame) -> DataFrame:
+    """(brand_id, category_id, score) of the rules that no zone or area limits.
+
+    A null category is a rule for the whole brand, a null brand one for the whole
+    category.  Scopes do not fall back to each other; the best rule counts.
     """
-    cols = {"brand": ["brandid"], "category": ["categoryid"],
-            "brand_category": ["brandid", "categoryid"]}[scope]
-    cond = F.lit(True)
-    for c in ("brandid", "categoryid", "zoneid", "areaid"):
-        cond = cond & (F.col(c).isNotNull() if c in cols else F.col(c).isNull())
-    return (rules.where(cond).groupBy(*cols)
-            .agg(F.max(F.lit(PRIORITY_BASE) - F.col("priority")).cast("double").alias("score")))
+    return (variants.select("brand_id", F.explode("brand_rules").alias("rule"))
+            .where("rule.zone_id IS NULL AND rule.area_id IS NULL")
+            .groupBy("brand_id", F.col("rule.category_id").alias("category_id"))
+            .agg((PRIORITY_BASE - F.min("rule.priority")).cast("double").alias("score")))
 
 
-def score_or_zero(col):
-    return F.coalesce(col, F.lit(0.0))
+def attach_score(rows: DataFrame, scores: DataFrame, brand: Column, category: Column, name: str) -> DataFrame:
+    """Add the score of (brand, category) as ``name``, 0 without a rule."""
+    rules = scores.select(F.col("brand_id").alias("_brand"), F.col("category_id").alias("_category"),
+                          F.col("score").alias("_score"))
+    return (rows.join(rules, brand.eqNullSafe(F.col("_brand")) & category.eqNullSafe(F.col("_category")), "left")
+            .withColumn(name, F.coalesce("_score", F.lit(0.0))).drop("_brand", "_category", "_score"))
 
 
-def decayed_priority(hierarchy: DataFrame, factor: float = DECAY_FACTOR,
-                     levels=DECAY_LEVELS) -> DataFrame:
-    """For levels 2..5 in order, add ``factor`` times the parent's already
-    updated score to each row's ``category_brand_priority``.
+def decayed_priority(nodes: DataFrame, factor: float = DECAY_FACTOR, levels=DECAY_LEVELS) -> DataFrame:
+    """For levels 2 to 5 in order, add ``factor`` times the parent's already updated score.
 
-    ``hierarchy`` has product_id, category_id, parent_id, level and
-    category_brand_priority (rows may repeat per starting category).  Scores
-    are updated on the distinct (product, category) nodes, one join per
-    level, and joined back to the rows once; a missing parent adds 0.
+    ``nodes`` has one row per brand (null for none) and category, with parent_id,
+    level and category_brand_priority.  A parent without a row adds 0.  Each level
+    reads the one before it twice, so it is stored.
     """
-    key = ["product_id", "category_id"]
-    nodes = hierarchy.select(*key, "parent_id", "level", F.col("category_brand_priority").alias("_s")) \
-        .dropDuplicates(key)
-    nodes = cut_lineage(nodes)
+    score = F.col("category_brand_priority")
     for level in levels:
-        parents = nodes.select("product_id", F.col("category_id").alias("parent_id"), F.col("_s").alias("_ps"))
-        # Each level reads the previous one twice; materialising it keeps the
-        # plan from doubling per level.
-        nodes = nodes.join(parents, ["product_id", "parent_id"], "left").withColumn(
-            "_s", F.when(F.col("level") == level, F.col("_s") + factor * score_or_zero(F.col("_ps")))
-            .otherwise(F.col("_s"))).drop("_ps")
         nodes = cut_lineage(nodes)
-    return hierarchy.drop("category_brand_priority").join(
-        nodes.select(*key, F.col("_s").alias("category_brand_priority")), key)
-
-
-def trailing_cart(items: DataFrame, cart: DataFrame, as_of: dt.datetime,
-                  months: int = CART_MONTHS) -> DataFrame:
-    """Per item, cart rows added after ``as_of`` minus whole calendar months:
-    distinct orders, gross sales value and quantity, 0 when none."""
-    start = ntz(months_before(as_of, months))
-    agg = cart.where(F.col("added_on") > start).groupBy("ref_item_id").agg(
-        F.countDistinct("ref_order_id").alias("order_count"), F.sum("total_price").alias("gsv"),
-        F.sum("quantity").alias("quantity_sold"))
-    j = items.select("item_id").join(agg, items["item_id"] == agg["ref_item_id"], "left")
-    return j.select("item_id", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-                    F.coalesce("gsv", F.lit(0)).cast("decimal(38,4)").alias("gsv"),
-                    F.coalesce("quantity_sold", F.lit(0)).cast("bigint").alias("quantity_sold"))
-
-
-def order_baskets(orders: DataFrame, statuses: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Per (item, order): the order header, min quantity, max offer price and
-    the distinct items of the order, the item itself included.  No time bound."""
-    per_pair = order_items.groupBy("item_id", "order_id").agg(
-        F.min("quantity").alias("quantity"), F.max("offer_price").alias("offer_price"))
-    sets = order_items.groupBy("order_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_set"))
-    header = orders.join(statuses, orders["status_id"] == statuses["id"]).select(
-        F.col("order_reference_id").alias("order_id"), "user_id", "status_code", "updated_on", "geo_id",
-        "parent_order_id", "total_offer_price", F.col("total_payble_amount").alias("total_order_value"))
-    return per_pair.join(header, "order_id").join(sets, "order_id")
-
-
-def storefront_links(storefronts: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Storefronts of each item (not filtered by status or dates), flags as 0/1."""
-    return mapping.join(storefronts, mapping["storefront_id"] == storefronts["id"]).select(
-        "item_id", F.struct(
-            F.col("id"), "title", "url_slug", "startdate", "enddate",
-            F.when(storefronts["status"] == 1, 1).otherwise(0).alias("status"),
-            F.when(mapping["status"] == 1, 1).otherwise(0).alias("mapping_status"),
-            mapping["deal_text"]).alias("storefront"))
-
-
-def postal_codes(col):
-    """Semicolon list to a clean array."""
-    return split_clean(col, ";")
+        parents = nodes.select(F.col("brand_id").alias("_brand"), F.col("category_id").alias("_parent"),
+                               score.alias("_score"))
+        own = (F.col("level") == level) & F.col("parent_id").eqNullSafe(F.col("_parent"))
+        nodes = (nodes.join(parents, own & F.col("brand_id").eqNullSafe(F.col("_brand")), "left")
+                 .withColumn("category_brand_priority", score + factor * F.coalesce("_score", F.lit(0.0)))
+                 .drop("_brand", "_parent", "_score"))
+    return nodes

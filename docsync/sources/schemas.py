@@ -18,6 +18,10 @@ def _schema(*fields):
     return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
 
 
+def _records(*fields):
+    return T.ArrayType(_schema(*fields))
+
+
 SCHEMAS = {
     "products": _schema(
         ("product_id", _L), ("model", _S), ("title", _S), ("description", _S),
@@ -66,9 +70,29 @@ SCHEMAS = {
         ("sent_keys", T.ArrayType(_L)), ("sent_versions", T.ArrayType(_L)),
         ("http_status", _I), ("body", _S)),
     "settings": _schema(("setting_id", _L), ("kind", _S), ("field", _S), ("value", _S)),
+    "grocery_variants": _schema(
+        ("variant_id", _L), ("product_id", _L), ("brand_id", _L), ("brand_name", _S),
+        ("brand_rules", _records(("category_id", _L), ("zone_id", _L), ("area_id", _L), ("priority", _I))),
+        ("code", _S), ("title", _S), ("notes", _S), ("status", _I),
+        ("media", _records(("url", _S), ("thumbnail_url", _S))), ("modified_at", _TS)),
+    "grocery_items": _schema(
+        ("item_id", _L), ("variant_id", _L), ("login_id", _L), ("zone_id", _L), ("customer_price", _MONEY),
+        ("display_price", _MONEY), ("cost_price", _MONEY), ("billing_price", _MONEY), ("shipping_charge", _MONEY),
+        ("deal_text", _S), ("max_quantity", _I), ("status", _I),
+        ("delivery_days", _records(("days", _I), ("status", _I))),
+        ("listings", _records(("listing_id", _L), ("serial_no", _I), ("vendor_id", _L), ("average_price", _MONEY),
+                              ("display_price", _MONEY), ("customer_price", _MONEY), ("status", _I))),
+        ("storefronts", _records(("storefront_id", _L), ("title", _S), ("start_at", _TS), ("end_at", _TS),
+                                 ("status", _I), ("deal_text", _S))), ("modified_at", _TS)),
+    "grocery_zones": _schema(
+        ("zone_id", _L), ("code", _S), ("postal_codes", _S), ("place_gid", _L), ("city_gid", _L), ("state_gid", _L),
+        ("country_gid", _L), ("areas", _records(("area_id", _L), ("place_gid", _L), ("status", _I))), ("status", _I)),
+    "grocery_cart_lines": _schema(
+        ("cart_line_id", _L), ("item_id", _L), ("order_id", _L), ("quantity", _I), ("total_price", _MONEY),
+        ("added_at", _TS), ("user_id", _L), ("order_status", _S), ("order_updated_at", _TS)),
 }
 
-# The twelve source tables of the document builds, in a stable order.
+# The source tables of the marketplace, catalog and place documents, in a stable order.
 SOURCE_TABLES = [
     "products", "offers", "sellers", "categories", "product_categories", "order_lines",
     "special_prices", "reviews", "change_log", "places", "push_responses", "settings",
