@@ -7,14 +7,16 @@
 3. *Chains.*  Matches of two documents that follow each other in both are
    chained, longer gaps costing more.  A Fenwick tree finds the best match to
    continue from.
-4. *Alignment.*  Each chain is aligned word by word and grown to both sides.  A
-   passage counts if it is long enough and four fifths of its words agree.
+4. *Alignment.*  Each chain is aligned word by word and grown to both sides.  Where
+   the texts differ for long, the next match of the chain starts a new alignment.
+   A passage counts if it is long enough and four fifths of its words agree.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -150,18 +152,37 @@ def chain(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
                 tree[r] = max(tree[r], entry)
                 r += r & -r
         at = stop
-    ends: dict[int, int] = {}
-    for i in range(len(here)):
-        if links[i] > 1 and (origin[i] not in ends or score[i] > score[ends[origin[i]]]):
-            ends[origin[i]] = i
-    return list(ends.items())
+    return list({origin[i]: i for i in range(len(here)) if links[i] > 1}.items())
+
+
+def chained_matches(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
+    """The matches of each chain, as sorted positions in ``here`` and ``there``.
+
+    A chain takes all matches between its ends.  What lies outside all chains is
+    chained again, until no two matches are left that follow each other.
+    """
+    found, left = [], np.arange(len(here))
+    while len(left) > 1:
+        ends = chain(here[left], there[left])
+        if not ends:
+            break
+        free = np.ones(len(left), bool)
+        for first, last in ends:
+            inside = np.arange(first, last + 1)
+            places = there[left[inside]]
+            inside = inside[(places >= places[0]) & (places <= places[-1]) & free[inside]]
+            free[inside] = False
+            if len(inside):
+                found.append(left[inside])
+        left = left[free]
+    return found
 
 
 def chains(docs: DataFrame) -> DataFrame:
-    """Chains between a document and an earlier one, as character places.
+    """Chains between a document and an earlier one.
 
-    Columns: doc, first, and the places of the first and the last seed in the
-    document (at, to) and in the earlier one (first_at, first_to).
+    Columns: doc, first, and ``places``: for each match, in order, the character
+    places of the seed in the document (at) and in the earlier one (first_at).
     """
     table = cut_lineage(seed_table(docs))
     firsts = (table.where("at >= 0").groupBy("seed")
@@ -175,15 +196,12 @@ def chains(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<array<long>>")
     def chained(rows: pd.Series) -> pd.Series:
-        return pd.Series([[[row[a], row[b]] for a, b in chain(row >> 32, row & 0xFFFFFFFF)] for row in rows])
-
-    def part(k: int, high: bool) -> Column:
-        value = F.col("ends")[k]
-        return (F.shiftright(value, 32) if high else value.bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")
+        return pd.Series([[row[k] for k in chained_matches(row >> 32, row & 0xFFFFFFFF)] for row in rows])
 
-    return (matches.select("doc", "first", F.explode(chained("matches")).alias("ends"))
-            .select("doc", "first", part(0, True).alias("at"), part(1, True).alias("to"),
-                    part(0, False).alias("first_at"), part(1, False).alias("first_to")))
+    return (matches.select("doc", "first", F.explode(chained("matches")).alias("chain"))
+            .select("doc", "first", F.transform("chain", lambda match: F.struct(
+                F.shiftright(match, 32).cast("int").alias("at"),
+                match.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("first_at"))).alias("places")))
 
 
 def grow(here: list[str], there: list[str]) -> tuple[int, int, int]:
@@ -213,26 +231,34 @@ def grow(here: list[str], there: list[str]) -> tuple[int, int, int]:
     return best[1:]
 
 
-def align(here: str, there: str, at: int, first_at: int) -> tuple[int, int, int, int, int, float] | None:
-    """Align two texts around a word they share at the given places.
+def align(here: str, there: str, places: Iterable[tuple[int, int]], min_words: int = MIN_WORDS,
+          min_similarity: float = MIN_SIMILARITY) -> list[tuple[int, int, int, int, int, float]]:
+    """Align two texts around the words they share at the given places.
 
-    Returns (start, end, first_start, first_end, words, similarity), places in
-    characters, or nothing if no word starts there.
+    Returns (start, end, first_start, first_end, words, similarity) of each
+    passage that counts, places in characters.  An alignment ends where the texts
+    differ for long; the next one starts at the next place behind it.
     """
     spans = [[m.span() for m in WORD.finditer(text)] for text in (here, there)]
     words = [[text[a:b].lower() for a, b in own] for text, own in zip((here, there), spans)]
-    i, j = (next((k for k, (a, _) in enumerate(own) if a >= place), None)
-            for own, place in zip(spans, (at, first_at)))
-    if i is None or j is None:
-        return None
-    right = grow(words[0][i:], words[1][j:])
-    left = grow(words[0][:i][::-1], words[1][:j][::-1])
-    size, first_size, agreed = (a + b for a, b in zip(left, right))
-    if not agreed:
-        return None
-    a, b = i - left[0], j - left[1]
-    return (spans[0][a][0], spans[0][a + size - 1][1], spans[1][b][0], spans[1][b + first_size - 1][1],
-            size, agreed / max(size, first_size))
+    starts = [[a for a, _ in own] for own in spans]
+    found = []
+    taken = 0  # words here that the passages found so far reach to
+    tried = (0, 0, 0)  # end here, start and end there of the last alignment
+    for place, first_place in places:
+        i, j = bisect_left(starts[0], place), bisect_left(starts[1], first_place)
+        if i < taken or (i < tried[0] and tried[1] <= j < tried[2]) or i == len(starts[0]) or j == len(starts[1]):
+            continue
+        right = grow(words[0][i:], words[1][j:])
+        left = grow(words[0][taken:i][::-1], words[1][:j][::-1])
+        size, first_size, agreed = (a + b for a, b in zip(left, right))
+        a, b = i - left[0], j - left[1]
+        tried = a + size, b, b + first_size
+        if agreed and size >= min_words and agreed / max(size, first_size) >= min_similarity:
+            taken = a + size
+            found.append((spans[0][a][0], spans[0][taken - 1][1], spans[1][b][0], spans[1][tried[2] - 1][1],
+                          size, agreed / max(size, first_size)))
+    return found
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS,
@@ -246,29 +272,28 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS,
     found = cut_lineage(chains(docs))
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("key"), "text")
 
-    def cut(start: str, end: str) -> Column:
-        begin = F.greatest(F.col(start) - MARGIN, F.lit(0))
-        return F.struct(begin.alias("begin"), F.expr(
-            f"substring(text, greatest({start} - {MARGIN}, 0) + 1, {end} + {MARGIN} - greatest({start} - {MARGIN}, 0))"
-        ).alias("text"))
+    def cut(place: str) -> Column:
+        begin = F.greatest(F.array_min(f"places.{place}") - MARGIN, F.lit(0))
+        return F.struct(begin.alias("begin"), F.substring(
+            "text", begin + 1, F.array_max(f"places.{place}") + MARGIN - begin).alias("text"))
 
-    sides = found.join(texts, F.col("first") == F.col("key")).select(*found.columns, cut("first_at", "first_to").alias("there"))
-    sides = sides.join(texts, F.col("doc") == F.col("key")).select(*sides.columns, cut("at", "to").alias("here"))
+    sides = found.join(texts, F.col("first") == F.col("key")).select(*found.columns, cut("first_at").alias("there"))
+    sides = sides.join(texts, F.col("doc") == F.col("key")).select(*sides.columns, cut("at").alias("here"))
 
-    @F.pandas_udf("start int, end int, first_start int, first_end int, n_words int, similarity double")
-    def aligned(here: pd.Series, there: pd.Series, at: pd.Series, first_at: pd.Series) -> pd.DataFrame:
-        rows = [align(*row) or (0, 0, 0, 0, 0, 0.0) for row in zip(here, there, at, first_at)]
-        return pd.DataFrame(rows, columns=["start", "end", "first_start", "first_end", "n_words", "similarity"])
+    @F.pandas_udf("array<struct<start int, end int, first_start int, first_end int, n_words int, similarity double>>")
+    def aligned(here: pd.Series, there: pd.Series, at: pd.Series, first_at: pd.Series) -> pd.Series:
+        return pd.Series([align(a, b, zip(x.tolist(), y.tolist()), min_words, min_similarity)
+                          for a, b, x, y in zip(here, there, at, first_at)])
 
-    spans = aligned("here.text", "there.text", F.col("at") - F.col("here.begin"),
-                    F.col("first_at") - F.col("there.begin"))
-    return (sides.withColumn("s", spans).where((F.col("s.n_words") >= min_words) & (F.col("s.similarity") >= min_similarity))
+    spans = aligned("here.text", "there.text", F.transform("places.at", lambda x: x - F.col("here.begin")),
+                    F.transform("places.first_at", lambda x: x - F.col("there.begin")))
+    return (sides.select("doc", "first", "here.begin", F.col("there.begin").alias("first_begin"), F.explode(spans).alias("s"))
             .select(F.col("doc").alias("doc_id"),
-                    (F.col("here.begin") + F.col("s.start")).alias("passage_start"),
-                    (F.col("here.begin") + F.col("s.end")).alias("passage_end"),
+                    (F.col("begin") + F.col("s.start")).alias("passage_start"),
+                    (F.col("begin") + F.col("s.end")).alias("passage_end"),
                     F.col("first").alias("first_doc_id"),
-                    (F.col("there.begin") + F.col("s.first_start")).alias("first_start"),
-                    (F.col("there.begin") + F.col("s.first_end")).alias("first_end"),
+                    (F.col("first_begin") + F.col("s.first_start")).alias("first_start"),
+                    (F.col("first_begin") + F.col("s.first_end")).alias("first_end"),
                     "s.n_words", "s.similarity"))
 
 

@@ -201,3 +201,13 @@ def test_passages_in_many_copies_give_one_match_each(spark):
     docs = docs_of(spark, [(i, f"{prose(100 + i, 30)} {passage} {prose(200 + i, 30)}") for i in range(40)])
     assert {(r["doc_id"], r["first_doc_id"]) for r in passages.repeated_passages(docs).collect()} == {
         (i, 0) for i in range(1, 40)}
+
+
+def test_passages_go_on_behind_an_inserted_paragraph(spark):
+    text, long, other = prose(31, 400).split(), prose(32, 65).split(), prose(33, 25).split()
+    docs = docs_of(spark, [(1, " ".join(text)), (2, " ".join([*text[:150], *long, *text[150:]])),
+                           (3, " ".join([*text[:340], *other, *text[340:]]))])  # 60 words don't outweigh the gap
+    found = passages.repeated_passages(docs).collect()
+    assert sorted((r["doc_id"], r["n_words"]) for r in found) == [(2, 150), (2, 250), (3, 60), (3, 340)]
+    left = {r["doc_id"]: r["text"].split() for r in passages.drop_repeated_passages(docs).collect()}
+    assert left == {1: text, 2: long, 3: other}
