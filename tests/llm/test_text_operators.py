@@ -211,3 +211,29 @@ def test_passages_go_on_behind_an_inserted_paragraph(spark):
     assert sorted((r["doc_id"], r["n_words"]) for r in found) == [(2, 150), (2, 250), (3, 60), (3, 340)]
     left = {r["doc_id"]: r["text"].split() for r in passages.drop_repeated_passages(docs).collect()}
     assert left == {1: text, 2: long, 3: other}
+
+
+def seed_phrases(text: str) -> list[str]:
+    """The five-word runs that a text is matched by."""
+    places = passages.seeds(text)[1]
+    return [" ".join(text[p:].split()[:passages.SHINGLE]) for p in np.sort(np.abs(places))]
+
+
+def test_passages_are_found_though_earlier_documents_have_their_phrases(spark):
+    passage = prose(41, 400)
+    phrases = [(i, f"{prose(500 + i, 30)} {phrase} {prose(800 + i, 30)}")
+               for i, phrase in enumerate(seed_phrases(passage))]
+    docs = docs_of(spark, [*phrases, (901, f"{prose(42, 40)} {passage}"), (902, f"{prose(43, 40)} {passage}")])
+    found = passages.repeated_passages(docs).collect()
+    assert [(r["doc_id"], r["first_doc_id"], r["n_words"]) for r in found] == [(902, 901, 400)]
+
+
+def test_alignments_go_on_beyond_the_first_text_window(spark):
+    passage = prose(51, 900)
+    quoted = passage.split()[100:]  # an earlier document has all but the start
+    docs = docs_of(spark, [(1, f"{prose(52, 40)} {' '.join(quoted)}"), (2, passage), (3, passage)])
+    chains = spark.createDataFrame([(3, 2, [(0, 0)])], "doc long, first long, places array<struct<at int, first_at int>>")
+    texts = docs.select("doc_id", "text").toDF("key", "text")
+    assert passages._aligned(chains, texts, passages.MARGIN, 50, 0.8).first()["passages"] is None
+    wide = passages._aligned(chains, texts, passages.MARGIN * passages.WIDER, 50, 0.8).first()
+    assert [p["n_words"] for p in wide["passages"]] == [900]
