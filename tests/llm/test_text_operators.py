@@ -99,6 +99,15 @@ def test_boilerplate_is_measured_within_a_site(spark):
     assert len(out) == len(texts)
 
 
+def test_copies_do_not_make_a_text_boilerplate(spark):
+    copy = "first line\nsecond line"
+    texts = [*((i, copy) for i in range(8)), *((i, f"menu\nbody {i}") for i in range(10, 20)), (30, "menu\n")]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(docs_of(spark, texts)).collect()}
+    assert {out[i] for i in range(8)} == {copy}
+    assert out[10] == "body 10"
+    assert out[30] == "menu\n"  # nothing else would be left
+
+
 def test_boilerplate_keeps_columns_with_clashing_names(spark):
     docs = spark.createDataFrame(
         [(1, "a", "s", "mine", "yours", 7)],
