@@ -43,7 +43,7 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Drop the lines that over a tenth of a source's documents share."""
+    """Drop the lines that over a twentieth of a source's documents share."""
     return line_dedup.drop_boilerplate(_documents(spark, root)).select("doc_id", "source", "text", "lines_removed")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docsync.session import cut_lineage
 
-MAX_PAGE_SHARE = 0.1
+MAX_PAGE_SHARE = 0.05
 MIN_PAGES = 5
 
 

@@ -108,6 +108,12 @@ def test_copies_do_not_make_a_text_boilerplate(spark):
     assert out[30] == "menu\n"  # nothing else would be left
 
 
+def test_a_line_on_a_twelfth_of_the_pages_is_boilerplate(spark):
+    texts = [(i, f"body {i}\nfooter" if i % 12 == 0 else f"body {i}") for i in range(120)]
+    out = line_dedup.drop_boilerplate(docs_of(spark, texts)).collect()
+    assert {r["text"] for r in out} == {f"body {i}" for i in range(120)}
+
+
 def test_boilerplate_keeps_columns_with_clashing_names(spark):
     docs = spark.createDataFrame(
         [(1, "a", "s", "mine", "yours", 7)],
