@@ -8,6 +8,8 @@ Texts are a whole document or a whole line, as notices take one.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,12 +38,24 @@ SPELLINGS = {
     "favour": "favor", "whilst": "while", "fulfil": "fulfill", "judgement": "judgment",
     "merchantibility": "merchantability", "per cent": "percent", "copyright owner": "copyright holder",
 }
-COPYRIGHT_LINE = r"^\W*(copyright\b\W*(c\b|©|\d|<)|©|\(c\)\W*\d|all rights reserved\W*$).*"
+# Copyright statements at the start of a line.  One ends with its sentence (but not
+# behind an initial or "Inc."), before the first words of a licence, or with the line.
+COPYRIGHT = (
+    r"^(?:\W*(?:(?i:portions\s+)?(?i:copyright\b\W*(?:c\b|©|\d|<)|©|\(c\)\W*\d).*?"
+    r"(?:(?<=\p{L}{3}|>)(?<!\b(?i:inc|ltd|corp|llc|bros|univ))\.\s+(?=\p{Lu})"
+    r"|(?<!\b(?i:not)\s)(?=\b(?i:licen[sc]ed under|released under|this (?:work|software) is|permission (?:is|to)|redistribution and"
+    r"|everyone is permitted|all rights reserved))|$)"
+    r"|(?i:all rights reserved)(?:\.\s+|\W*$)))+")
+# Where a licence names its holder, after the words in the first group.
+HOLDER = (r"\b(neither the names? of|provided by|in no event shall) .{1,100}? "
+          r"(nor the names of its|and|or) contributors\b")
+HEADING_WORDS = 12
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical_line(line: Column) -> Column:
-    """Lower case, words only, common spelling; a copyright line becomes empty."""
-    words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, words only, common spelling; copyright statements are left out."""
+    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, COPYRIGHT, "")), r"[^\p{L}\p{N}]+", " "))
     for other, common in SPELLINGS.items():
         words = F.replace(words, F.lit(other), F.lit(common))
     return words
@@ -55,7 +69,8 @@ def canonical_texts(text: Column) -> Column:
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
         (i + 1).alias("line"), canonical_line(line).alias("words")))
     full = F.filter(lines, lambda x: x["words"] != "")
-    whole = F.struct(F.lit(0).alias("line"), F.array_join(F.transform(full, lambda x: x["words"]), " ").alias("words"))
+    joined = F.array_join(F.transform(full, lambda x: x["words"]), " ")
+    whole = F.struct(F.lit(0).alias("line"), F.regexp_replace(joined, HOLDER, "$1 $2 contributors").alias("words"))
     return F.when(F.size(full) > 0, F.concat(F.array(whole), full))
 
 
@@ -66,9 +81,20 @@ def known_digests(texts: DataFrame) -> DataFrame:
             .groupBy("digest").agg(F.min("license").alias("license")))
 
 
+def usual_forms(text: str) -> Iterator[str]:
+    """A licence text as it is, without its headings, and without what follows its terms."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    for form in {text, terms, terms + end}:
+        yield form
+        while (heading := re.match(r"\s*(\S.*?)\n\s*\n", form, re.S)) and len(heading[1].split()) <= HEADING_WORDS:
+            form = form[heading.end():]
+            yield form
+
+
 def common_licenses(spark: SparkSession) -> DataFrame:
     """Licence texts and one-line notices that come with the library."""
-    texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(KNOWN_TEXTS.glob("*.txt"))]
+    texts = [(p.stem, form) for p in sorted(KNOWN_TEXTS.glob("*.txt"))
+             for form in usual_forms(p.read_text(encoding="utf-8"))]
     return spark.createDataFrame([*texts, *NOTICES], "license string, text string")
 
 

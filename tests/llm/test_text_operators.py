@@ -131,6 +131,21 @@ def test_licences_match_whole_texts_and_lines(spark):
     assert sorted(map(tuple, found)) == [(1, 0, "MIT"), (2, 2, "MIT")]
 
 
+def test_licences_match_without_heading_and_beside_a_copyright(spark):
+    known = {p.stem: p.read_text() for p in licenses.KNOWN_TEXTS.glob("*.txt")}
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    bsd = known["BSD-3-Clause"].replace("the copyright holder nor", "Acme Inc. nor").replace(
+        "THE COPYRIGHT HOLDERS AND", "ACME INC. AND").replace("<year> <copyright holders>", "1999 Acme Inc. All rights reserved.")
+    texts = [*enumerate(known[n] for n in names),
+             (10, known["MIT"].split("\n", 1)[1]), (11, bsd), (12, known["Apache-2.0"].split("END OF TERMS")[0]),
+             (13, "Copyright 2024 Acme. Licensed under the MIT License."),
+             (14, "Copyright (c) 2024 A. Person, Acme Inc. All rights reserved. Released under the MIT License."),
+             (15, "Copyright 2024 Acme, not licensed under the MIT License.")]
+    found = licenses.find_licenses(docs_of(spark, texts), licenses.common_licenses(spark)).where("line = 0").collect()
+    assert {r["doc_id"]: r["license"] for r in found} == dict(enumerate(names)) | {
+        10: "MIT", 11: "BSD-3-Clause", 12: "Apache-2.0", 13: "MIT", 14: "MIT"}
+
+
 def plain_print(text: str, shingle: int) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m.group().lower(), text))
     runs = [" ".join(words[i:i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
