@@ -38,8 +38,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing.pack(packing.pieces(docs))
+    """Tokenise the documents and give each piece, with its token ids, its place in a training sequence."""
+    return packing.pack(packing.pieces(docs, keep_ids=True))
 
 
 def _with_words(docs: DataFrame) -> DataFrame:

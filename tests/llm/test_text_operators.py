@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from docsync.llm import (licenses, line_dedup, passages, quality_classifier, quality_rules, simhash)
 from docsync.llm.components import connected_components
 
@@ -267,3 +269,9 @@ def test_alignments_go_on_beyond_the_first_text_window(spark):
     assert passages._aligned(chains, texts, passages.MARGIN, 50, 0.8).first()["passages"] is None
     wide = passages._aligned(chains, texts, passages.MARGIN * passages.WIDER, 50, 0.8).first()
     assert [p["n_words"] for p in wide["passages"]] == [900]
+
+
+def test_packed_sequences_hold_their_tokens(spark):
+    rows = corpus_pipeline.pack_sequences(spark, docs_of(spark, [(1, prose(61, 50)), (2, "word")]), "").collect()
+    assert len(rows) == 2
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
