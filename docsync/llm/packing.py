@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ LENGTH_CLASSES = 64
 END_ID = 0
 # Byte-level vocabularies split texts this way before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The tokenizer's own splitter recurses over white space; longer runs are cut out before it sees them.
+LONGEST_BLANK = 10_000
+BLANKS = regex.compile(r"\p{White_Space}++")
 
 
 @lru_cache(maxsize=4)
@@ -53,10 +57,23 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
 
 def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers; special tokens are recognised."""
-    ids = encoding.encode(text, allowed_special="all") if "<|" in text else encoding.encode_ordinary(text)
+    ids, at = [], 0
+    if len(text) > LONGEST_BLANK:
+        for blank in BLANKS.finditer(text):
+            # The last blank before a word isn't merged with those ahead of it.
+            end = blank.end() - (blank.end() < len(text))
+            if end - blank.start() >= LONGEST_BLANK:
+                ids += _encode_plain(encoding, text[at:blank.start()])
+                ids += encoding._encode_single_piece(text[blank.start():end])
+                at = end
+    ids += _encode_plain(encoding, text[at:])
     return np.array(ids, "<u4").tobytes()
 
 
+def _encode_plain(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    return encoding.encode(text, allowed_special="all") if "<|" in text else encoding.encode_ordinary(text)
+
+
 def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
