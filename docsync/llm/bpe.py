@@ -24,6 +24,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CACHED_PIECES = 300_000
+# Longer pieces are rare and are not cached, which bounds the caches' bytes.
+LONGEST_CACHED = 64
+# Characters of a long word that one search of the automaton covers.
+SEARCHED = 32
 CACHED_PAIRS = 1_000_000
 WORD_END = "</w>"
 
@@ -67,6 +71,7 @@ class WordBpe:
         self.automaton = ahocorasick.Automaton()
         texts = {symbols(t): i for t, i in vocab.items()
                  if i not in self.parts or not self._crossed(*self.parts[i], before=i)}
+        self.longest_token = max(map(len, texts))
         for text in sorted(texts, key=len):
             shorter = next((text[:n] for n in range(len(text) - 1, 0, -1) if text[:n] in texts), None)
             self.automaton.add_word(
@@ -115,14 +120,19 @@ class WordBpe:
         """Token ids of one word (text between splits, already lower case)."""
         data = word.encode("utf-8", "surrogatepass")
         text = data[:-1].decode("latin-1") + chr(256 + data[-1])
-        # The automaton streams the longest token from each place where the last one ended.
-        longest, fits, last = self.automaton.iter_long(text), self.fits, -1
+        fits, last = self.fits, -1
         # Each prefix has one valid encoding, so a position is entered once at most.
         tokens, tried, dead = [], [], set()
         at, size, option = 0, len(text), None
+        # The automaton streams the longest token from each place where the last one ended.  It gets
+        # a stretch at a time, as it copies its text, and starts anew before a token could be cut.
+        stretch = SEARCHED + self.longest_token
+        longest, renewed = self.automaton.iter_long(text[:stretch]), SEARCHED
         while at < size:
             first = option is None
             if first:
+                if at > renewed:
+                    longest, renewed = self.automaton.iter_long(text[at:at + stretch]), at + SEARCHED
                 option = next(longest)[1]
             while option:
                 length, token, shorter = option
@@ -134,7 +144,7 @@ class WordBpe:
                         last = token
                         at += length
                         if not first:
-                            longest = self.automaton.iter_long(text, at)
+                            renewed = -1
                         option = None
                         break
                 option, first = shorter, False
@@ -156,6 +166,8 @@ class WordBpe:
         if known is None:
             ids = self.encode_word(piece)
             known = struct.pack(f"<{len(ids)}I", *ids)
+            if len(piece) > LONGEST_CACHED:
+                return known
         if len(self.pieces) >= CACHED_PIECES:
             self.older, self.pieces = self.pieces, {}
         self.pieces[piece] = known

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -47,6 +48,28 @@ def test_byte_encoding_is_exact(library):
             text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("text", [
+    " " * 1_000_000, "\n" * 1_000_000, "a" * 1_000_000, "one" + " " * 1_000_000 + "two", "one" + "\n" * 1_000_000 + "two",
+    "<|endoftext|>" + " \n" * 300_000 + "<|endoftext|>" + "\t" * 20_000 + "x" + " " * 20_000])
+def test_byte_encoding_of_long_runs(library, text):
+    own = packing.byte_encoding(packing.default_path())
+    ids = library["byte_bpe_50k.json"].encode(text, add_special_tokens=False).ids
+    assert np.array_equal(np.frombuffer(packing.encode(own, text), "<u4"), ids)
+
+
+def test_long_words_take_linear_time(library):
+    own, other = bpe.word_bpe(bpe.default_path()), library["word_bpe_49k.json"]
+    rng = random.Random(4)
+    for word in ("abcd" * 5_000, "a" * 20_000, "".join(rng.choices("abcdehinorst", k=20_000))):
+        times = []
+        for text in (word, word * 16):
+            start = time.perf_counter()
+            ids = own.encode(text)
+            times.append(time.perf_counter() - start)
+            assert np.array_equal(np.frombuffer(ids, "<u4"), other.encode(text, add_special_tokens=False).ids)
+        assert times[1] < 60 * times[0] + 0.1  # quadratic time would be 256-fold
+
+
 def test_encoding_a_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "")], "doc_id long, text string")
     ids = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
