@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.llm import (bpe, licenses, line_dedup, packing, passages, quality_classifier,
+from docsync.llm import (bpe, exact_dedup, licenses, line_dedup, packing, passages, quality_classifier,
                          quality_rules, sharding, simhash, vector_search)
 
 SHARDS = 24
@@ -84,3 +84,8 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     decoded = ids.select("*", bpe.decode(F.col("ids")).alias("decoded"))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays of every group of equal texts, with a digest of each text."""
+    return exact_dedup.exact_duplicates(_documents(spark, root), every_digest=True)
