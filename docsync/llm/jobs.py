@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.llm import (bpe, exact_dedup, licenses, line_dedup, packing, passages, quality_classifier,
-                         quality_rules, sharding, simhash, vector_search)
+                         quality_rules, sharding, simhash, vector_search, whitening)
 
 SHARDS = 24
 VECTOR_SCALE = 64
 NEIGHBOURS = 20
+VECTOR_OFFSET = 1_000_000
+COMPONENTS = 16
+# Scaled entries beyond this have no exact whole number.
+LARGEST_ENTRY = 2.0 ** 52
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -89,3 +93,20 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def equal_texts(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of every group of equal texts, with a digest of each text."""
     return exact_dedup.exact_duplicates(_documents(spark, root), every_digest=True)
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors on up to 16 uncorrelated components of equal spread, fitted to the distinct vectors.
+
+    Vectors that are null or hold an entry that is null, not finite or too large
+    for a whole number are left out.
+    """
+    scaled = lambda x: x.cast("double") * VECTOR_SCALE
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(scaled(x)) < LARGEST_ENTRY))
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").where(sound).select(
+        F.col("vec_id").alias("id"),
+        F.transform("embedding", lambda x: F.floor(scaled(x)) + VECTOR_OFFSET).alias("vector"))
+    model = whitening.fit(vectors.select("vector").distinct(), COMPONENTS)
+    return whitening.whiten(vectors, model).select(
+        F.col("id").alias("vec_id"), "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        "explained", F.lit(model.identity_error).alias("identity_error"))
