@@ -9,12 +9,12 @@ OPTION_TYPE = ("array<struct<id:bigint,name:string,type:string,sort_order:int,"
                "values:array<string>>>")
 
 
-def ordered_images(images: DataFrame) -> DataFrame:
-    """Distinct image paths per product, by lowest sort order then path."""
-    per_image = images.groupBy("product_id", "image").agg(F.min("sort_order").alias("sort_order"))
-    return (per_image.groupBy("product_id")
+def ordered_images(images: DataFrame, key: str = "product_id") -> DataFrame:
+    """Distinct image paths per product (or other key), by lowest sort order then path."""
+    per_image = images.groupBy(key, "image").agg(F.min("sort_order").alias("sort_order"))
+    return (per_image.groupBy(key)
             .agg(F.array_sort(F.collect_list(F.struct("sort_order", "image"))).alias("_i"))
-            .select("product_id", F.transform("_i", lambda x: x["image"]).alias("images")))
+            .select(key, F.transform("_i", lambda x: x["image"]).alias("images")))
 
 
 def media_lists(media: DataFrame) -> DataFrame:

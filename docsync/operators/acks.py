@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsync.operators.medians import exact_medians
+from docsync.session import cut_lineage
+
 NO_SUCH_ID = "no such grouped product_id in source"
 
 _REPLY_SCHEMA = ("struct<response: struct<successful: array<string>, "
@@ -199,3 +202,32 @@ def refused_keys(acks: DataFrame) -> DataFrame:
         F.max("sent_at").alias("last_failed_at"), F.max_by("error", _order()).alias("last_error"),
         F.array_sort(F.collect_set("error")).alias("errors"),
         F.max(F.col("published").isNotNull()).alias("ever_published"))
+
+
+# Delays are ranked together when they fall into the same stretch of this many microseconds.
+DELAY_BLOCK = 100_000_000
+
+
+def publish_delays(log: DataFrame, acks: DataFrame, feeds: list[str]) -> DataFrame:
+    """Per feed and month, how many changes there were, how many reached the feed and how long that took.
+
+    A log row is a change of each product it names.  It reaches a feed with the
+    first accepted reply, at or after it, to a version no older than its log id.
+    ``acks`` are reconciled replies with their ``feed``.
+    """
+    ids = F.array_distinct(F.filter(F.array("product_id", "old_product_id"), lambda k: k.isNotNull()))
+    changes = cut_lineage(log.select(F.monotonically_increasing_id().alias("row"), "log_id", "logged_at",
+                                     F.trunc("logged_at", "month").alias("month"), F.explode(ids).alias("product_id")))
+    accepted = acks.where("ok").select("feed", "product_id", "sent_version", "sent_at").distinct()
+    reached = (changes.join(accepted, "product_id").where("sent_version >= log_id AND sent_at >= logged_at")
+               .groupBy("feed", "month", "row", "product_id", "logged_at").agg(F.min("sent_at").alias("sent_at"))
+               .select("feed", "month", F.timestamp_diff("MICROSECOND", "logged_at", "sent_at").alias("delay")))
+    months = changes.groupBy("month").agg(F.count("*").alias("changes")).select(
+        F.explode(F.array(*map(F.lit, feeds)).cast("array<string>")).alias("feed"), "month", "changes")
+    counts = reached.groupBy("feed", "month").agg(F.count("*").alias("published"), F.max("delay").alias("longest"))
+    published = F.coalesce("published", F.lit(0))
+    return (months.join(counts, ["feed", "month"], "left")
+            .join(exact_medians(reached, ["feed", "month"], "delay", DELAY_BLOCK), ["feed", "month"], "left")
+            .select("feed", "month", "changes", published.alias("published"),
+                    (F.col("changes") - published).alias("waiting"), (F.col("median") / 1e6).alias("delay_median"),
+                    (F.col("longest") / 1e6).alias("delay_max")))

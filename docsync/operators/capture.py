@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from docsync.functions.time import ntz
 
 from docsync.operators import changes as C
-from docsync.store import KeyedTable, Ledger, run_stamp
+from docsync.store import KeyedTable, Ledger
 
 _TS = T.TimestampNTZType()
 
@@ -34,7 +34,13 @@ CATALOG_STATUS = T.StructType([
         "target_base_log_id", "target_offer_log_id")])
 
 CATALOG_PAIRS = [("source_base_log_id", "target_base_log_id"), ("source_offer_log_id", "target_offer_log_id")]
-CATALOG_SYNC_STATUS = T.StructType([*CATALOG_STATUS.fields, T.StructField("last_error", T.StringType())])
+# How often the index refused a key's document, and its latest error.
+REFUSALS = [T.StructField("refusals", T.IntegerType()), T.StructField("last_error", T.StringType())]
+CATALOG_SYNC_STATUS = T.StructType([*CATALOG_STATUS.fields, *REFUSALS])
+# Versions are the times of the latest change behind a document, direct or not.
+DATED_PAIRS = [("source_dt", "target_dt")]
+DATED_STATUS = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("source_dt", _TS),
+                             T.StructField("target_dt", _TS), *REFUSALS])
 
 ORDER_STATUS = T.StructType([
     T.StructField("product_id", T.LongType()),
@@ -65,7 +71,7 @@ class StatusStore:
 
 
 def _record(spark: SparkSession, ledger: Ledger, rows: list[tuple]) -> None:
-    stamp = run_stamp()
+    stamp = ledger.claim_run()
     df = spark.createDataFrame(
         [(feed, log_id, updated_on, recs, ms, stamp) for feed, log_id, updated_on, recs, ms in rows],
         "feed string, log_id bigint, updated_on timestamp_ntz, recs bigint, time_ms bigint, "

@@ -8,15 +8,20 @@ per-product result is a join against it, never a walk per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docsync.functions.json import EXPORT_OPTIONS
 from docsync.functions.text import leading_int
 from docsync.session import cut_lineage
+from docsync.store import KeyedTable
 
 CATEGORIES_PER_PRODUCT = 100
 LEVEL_BUCKETS = 7
+CLOSURE = T.StructType([T.StructField("category_id", T.LongType()), T.StructField("ancestor_id", T.LongType()),
+                        T.StructField("distance", T.IntegerType())])
+CLOSURE_CHANGES = "category_id bigint, ancestor_id bigint, change string, old_distance int, new_distance int"
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -61,6 +66,58 @@ def ancestor_closure(categories: DataFrame, max_depth: int | None = None) -> Dat
     return pairs.select("category_id", "ancestor_id", F.col("distance").cast("int"))
 
 
+def closure_changes(pairs: DataFrame, categories: DataFrame) -> DataFrame:
+    """What turns ``pairs``, the closure of an earlier tree, into that of ``categories``.
+
+    One row per pair that differs: category_id, ancestor_id, change ('added',
+    'removed' or 'distance'), old_distance, new_distance.  Pairs at distance 1
+    are the earlier links.  Only categories whose links changed and those that
+    were below one are walked anew; a walk that leaves them goes on in ``pairs``.
+    """
+    links = categories.where((F.col("parent_id") > 0) & (F.col("parent_id") != F.col("category_id"))) \
+        .select("category_id", F.col("parent_id").alias("ancestor_id")).distinct()
+    earlier = pairs.where("distance = 1").select("category_id", "ancestor_id")
+    moved = _cut(links.exceptAll(earlier).union(earlier.exceptAll(links)).select("category_id").distinct())
+    if moved.isEmpty():
+        return pairs.sparkSession.createDataFrame([], CLOSURE_CHANGES)
+    below = pairs.join(moved.withColumnRenamed("category_id", "ancestor_id"), "ancestor_id", "left_semi")
+    redone = _cut(moved.union(below.select("category_id")).distinct())
+    walked = ancestor_closure(categories.join(redone, "category_id", "left_semi"))
+    onward = (walked.withColumnRenamed("ancestor_id", "via").withColumnRenamed("distance", "first")
+              .join(redone.withColumnRenamed("category_id", "via"), "via", "left_anti")
+              .join(pairs.select(F.col("category_id").alias("via"), "ancestor_id", "distance"), "via")
+              .select("category_id", "ancestor_id", (F.col("first") + F.col("distance")).alias("distance")))
+    new = walked.union(onward).groupBy("category_id", "ancestor_id").agg(F.min("distance").alias("new_distance"))
+    old = pairs.join(redone, "category_id", "left_semi").withColumnRenamed("distance", "old_distance")
+    change = (F.when(F.col("old_distance").isNull(), "added").when(F.col("new_distance").isNull(), "removed")
+              .otherwise("distance"))
+    return (old.join(new, ["category_id", "ancestor_id"], "full")
+            .where(~F.col("old_distance").eqNullSafe(F.col("new_distance")))
+            .select("category_id", "ancestor_id", change.alias("change"), "old_distance", "new_distance"))
+
+
+class StoredClosure:
+    """A category closure kept under a folder from run to run; a pair without a distance is gone."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, ["category_id", "ancestor_id"], CLOSURE)
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("distance IS NOT NULL")
+
+    def refresh(self, categories: DataFrame) -> DataFrame:
+        """Bring the pairs up to date, writing those that differ; returns these as ``closure_changes`` does."""
+        if self.table.next_seq() == 0:
+            changes = ancestor_closure(categories).select(
+                "category_id", "ancestor_id", F.lit("added").alias("change"), F.lit(None).cast("int").alias("old_distance"),
+                F.col("distance").alias("new_distance"))
+        else:
+            changes = _cut(closure_changes(self.read(), categories))
+        if not changes.isEmpty():
+            self.table.write(changes.withColumn("distance", F.col("new_distance")))
+        return changes
+
+
 def clean_categories(categories: DataFrame) -> DataFrame:
     """Name cut before its first '1' and trimmed, lower-cased parent name,
     self-parents as roots (0), level read from its code ('L3' -> 3)."""
@@ -248,3 +305,22 @@ def fmcg_hierarchy(product_categories: DataFrame, categories: DataFrame,
             .join(cleaned.drop("status"), "category_id")
             .select("product_id", "category_id", "name", "parent_id", "parent_name", "level",
                     "is_nav"))
+
+
+def category_sales(categories: DataFrame, product_categories: DataFrame, closure: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per category, the products assigned to it or below it and what they sold.
+
+    ``sales`` has a row per product and order (product_id, order_id, quantity,
+    price).  A product counts once in each category, however often it is
+    assigned below it, and once in every category above.
+    """
+    assigned = product_categories.select("product_id", "category_id").where("product_id IS NOT NULL").distinct()
+    members = cut_lineage(assigned.union(assigned.join(closure, "category_id").select("product_id", "ancestor_id")).distinct())
+    sold = (members.join(sales, "product_id").groupBy("category_id", "order_id")
+            .agg(F.sum("quantity").alias("quantity"), F.sum("price").alias("price"))
+            .groupBy("category_id").agg(F.count("order_id").alias("order_count"), F.sum("quantity").alias("quantity"),
+                                        F.sum("price").alias("gsv")))
+    sizes = members.groupBy("category_id").agg(F.count("*").alias("product_count"))
+    kinds = {"product_count": "bigint", "order_count": "bigint", "quantity": "bigint", "gsv": "decimal(38,4)"}
+    return (categories.select("category_id").join(sizes, "category_id", "left").join(sold, "category_id", "left")
+            .select("category_id", *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()]))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from docsync.functions.time import ntz
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -118,10 +119,11 @@ def upsert_sources(status: DataFrame, changes: DataFrame, key: str,
 
 
 def dirty_keys(status: DataFrame, key: str, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Keys where any source version is ahead of its target, with sources as read."""
+    """Keys where any source version (a number or a time) is ahead of its target, with sources as read."""
     cond = None
     for source, target in pairs:
-        c = F.col(source) > F.coalesce(F.col(target), F.lit(0))
+        timed = isinstance(status.schema[source].dataType, T.TimestampNTZType)
+        c = F.col(source) > F.coalesce(F.col(target), ntz(EPOCH) if timed else F.lit(0))
         cond = c if cond is None else (cond | c)
     return status.where(cond).select(key, *[s for s, _ in pairs])
 

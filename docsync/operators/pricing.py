@@ -37,6 +37,37 @@ def unexpired_prices(specials: DataFrame, as_of: dt.datetime) -> DataFrame:
     return rows.where(F.col("open_ended") | (F.col("date_end_at") > ntz(as_of)))
 
 
+def _class_of_price() -> Column:
+    flash = F.coalesce(F.col("flash_sale_id"), F.lit(0)) != 0
+    promo = F.coalesce(F.col("is_promo_price"), F.lit(0)) != 0
+    return F.when(flash, "flash").when(promo, "promo").otherwise("selling")
+
+
+def price_lists(offers: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per offer, all valid flash, promo and selling prices with their dates and priority.
+
+    Each list is in order of priority, price and special_id, and empty without
+    a price above 0.  An open-ended price has no end date.
+    """
+    end = F.when(~F.col("open_ended"), F.col("date_end_at"))
+    entry = F.struct("priority", "price", "special_id", F.col("flash_sale_id").alias("id"),
+                     F.col("date_start").alias("start_date"), end.alias("end_date"))
+    priced = valid.where(F.col("price") > 0).select("offer_id", _class_of_price().alias("class"), entry.alias("entry"))
+    lists = priced.groupBy("offer_id").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("class") == name, F.col("entry")))).alias(name)
+        for name in ("flash", "promo", "selling")])
+
+    def shown(name: str, fields: list[str]) -> Column:
+        return F.transform(name, lambda e: F.struct(*[e[f].alias(f) for f in fields]))
+
+    dated = ["price", "start_date", "end_date", "priority"]
+    columns = {"flash_sales": shown("flash", ["id", *dated]), "promo_prices": shown("promo", dated),
+               "selling_prices": shown("selling", dated)}
+    j = offers.select("offer_id").join(lists, "offer_id", "left").select(
+        "offer_id", *[c.alias(name) for name, c in columns.items()])
+    return j.select("offer_id", *[F.coalesce(c, F.array().cast(j.schema[c].dataType)).alias(c) for c in columns])
+
+
 def price_classes(valid: DataFrame, per_offer: int | None = SPECIALS_PER_OFFER) -> DataFrame:
     """Per offer, the effective flash, promo and selling price among its valid rows.
 
@@ -48,16 +79,13 @@ def price_classes(valid: DataFrame, per_offer: int | None = SPECIALS_PER_OFFER)
         order = Window.partitionBy("offer_id").orderBy("priority", "price", "special_id")
         valid = valid.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_offer)
     priced = valid.where(F.col("price").isNotNull() & (F.col("price") > 0))
-    flash = F.coalesce(F.col("flash_sale_id"), F.lit(0)) != 0
-    promo = F.coalesce(F.col("is_promo_price"), F.lit(0)) != 0
-    klass = F.when(flash, "flash").when(promo, "promo").otherwise("selling")
     key = F.struct("priority", "price", "special_id")
 
     def last_of(name, value):
         return F.max_by(F.when(F.col("_class") == name, value),
                         F.when(F.col("_class") == name, key))
 
-    return priced.withColumn("_class", klass).groupBy("offer_id").agg(
+    return priced.withColumn("_class", _class_of_price()).groupBy("offer_id").agg(
         last_of("flash", F.col("price")).alias("flash_price"),
         last_of("flash", F.col("flash_sale_id")).alias("flash_sale_id"),
         last_of("promo", F.col("price")).alias("promo_price"),

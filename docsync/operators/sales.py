@@ -126,3 +126,11 @@ def bought_together(lines: DataFrame, offers: DataFrame, k: int = 10) -> DataFra
             .join(totals, "product_id")
             .select("product_id", "other_product_id", "rank", "orders_together",
                     (F.col("orders_together") / F.col("orders")).alias("share")))
+
+
+def product_orders(offers: DataFrame, lines: DataFrame, as_of: dt.datetime, days: int = TRAILING_SALES_DAYS) -> DataFrame:
+    """(product_id, order_id, quantity, price) of the lines ordered after ``as_of - days``."""
+    recent = unique_lines(lines.where(F.col("ordered_at") > ntz(as_of - dt.timedelta(days=days))))
+    orders = recent.groupBy("offer_id", "order_id").agg(F.sum("quantity").alias("quantity"), F.sum("price").alias("price"))
+    return (orders.join(offers.where("product_id IS NOT NULL").select("offer_id", "product_id"), "offer_id")
+            .groupBy("product_id", "order_id").agg(F.sum("quantity").alias("quantity"), F.sum("price").alias("price")))

@@ -51,6 +51,12 @@ def offer_price_classes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return P.price_classes(P.unexpired_prices(Tables(spark, root).special_prices, as_of))
 
 
+def offer_price_lists(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All valid flash, promo and selling prices of each offer, with dates and priority."""
+    t = Tables(spark, root)
+    return P.price_lists(t.offers, P.unexpired_prices(t.special_prices, as_of))
+
+
 def _lowest(t: Tables, as_of) -> DataFrame:
     return P.lowest_price(t.offers, P.price_classes(P.unexpired_prices(t.special_prices, as_of)))
 
@@ -418,3 +424,20 @@ def offer_price_timeline(spark: SparkSession, root: str, year=DEFAULT_YEAR) -> D
     """Each offer's lowest price over a year, as periods that do not overlap."""
     t = Tables(spark, root)
     return price_timeline(t.offers, t.special_prices, *year)
+
+_PRICE_LIST = """coalesce((
+    SELECT list({{{fields}}} ORDER BY priority NULLS FIRST, price, special_id)
+    FROM valid v WHERE v.offer_id = o.offer_id AND v.class = '{name}'), [])"""
+_DATED = "'price': price, 'start_date': date_start, 'end_date': end_date, 'priority': priority"
+
+PRICE_LISTS_SQL = f"""
+WITH valid AS (
+    SELECT *, CASE WHEN NOT open_ended THEN date_end_at END end_date,
+           CASE WHEN coalesce(flash_sale_id, 0) <> 0 THEN 'flash' WHEN coalesce(is_promo_price, 0) <> 0 THEN 'promo'
+                ELSE 'selling' END class
+    FROM ({UNEXPIRED_PRICES_SQL}) WHERE price > 0)
+SELECT offer_id, {_PRICE_LIST.format(name="flash", fields="'id': flash_sale_id, " + _DATED)} flash_sales,
+       {_PRICE_LIST.format(name="promo", fields=_DATED)} promo_prices,
+       {_PRICE_LIST.format(name="selling", fields=_DATED)} selling_prices
+FROM offers o
+"""

@@ -18,3 +18,5 @@ DEFAULT_MERGE_SPLIT = dt.datetime(2024, 7, 1)
 # Year of the price timeline, and the quarter searched for indirect document changes.
 DEFAULT_YEAR = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
 DEFAULT_QUARTER = dt.datetime(2024, 4, 1), dt.datetime(2024, 7, 1)
+# Month in which changed places are looked for.
+DEFAULT_DECEMBER = dt.datetime(2024, 12, 1), dt.datetime(2025, 1, 1)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docsync.operators import places as PL
-from docsync.session import new_run_dir
+from docsync.plans.params import DEFAULT_DECEMBER
+from docsync.session import cut_lineage, new_run_dir
 from docsync.sources.tables import Tables
 from docsync.operators.publish import write_json_documents
 
@@ -41,6 +42,14 @@ def place_documents(spark: SparkSession, root: str, keys: DataFrame | None = Non
     return write_json_documents(docs, path)
 
 
+def changed_place_documents(spark: SparkSession, root: str, window=DEFAULT_DECEMBER) -> DataFrame:
+    """The documents of the places that went stale in a window of time, with the causes."""
+    places = Tables(spark, root).places
+    stale = cut_lineage(PL.stale_places(places, *window))
+    docs = PL.place_documents(places, stale).join(stale, "gid")
+    return docs.select("gid", "causes", *[c for c in docs.columns if c not in ("gid", "causes")])
+
+
 # Reference SQL (DuckDB dialect) for the place jobs; the tests compare each
 # job with its statement.
 

@@ -110,3 +110,11 @@ def stuck_publish_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys that the indexer keeps refusing: since when, how often and why."""
     replies = Tables(spark, root).push_responses
     return A.refused_keys(A.reconcile_acks(replies).join(replies.select("response_id", "feed"), "response_id"))
+
+
+def publish_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How long changes took to reach each search feed, by month, and how many still wait."""
+    t = Tables(spark, root)
+    feeds = sorted(r[0] for r in t.push_responses.select("feed").where("feed IS NOT NULL").distinct().collect())
+    acks = A.reconcile_acks(t.push_responses).join(t.push_responses.select("response_id", "feed").distinct(), "response_id")
+    return A.publish_delays(t.change_log, acks, feeds)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +66,28 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "docsync-runs", job, uuid.uuid4().hex)
 
 
+# Folders that the innermost open scope will delete.
+_scope: ContextVar[list[str] | None] = ContextVar("scope", default=None)
+
+
+@contextmanager
+def run_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the copies that ``cut_lineage`` stores inside the block when it ends.
+
+    Whatever is read after the block must have been written elsewhere.  Long
+    runs wrap each pass in a scope, so their copies do not pile up.
+    """
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df):
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -73,5 +98,8 @@ def cut_lineage(df):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "lineage")
+    made = _scope.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

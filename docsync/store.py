@@ -10,8 +10,6 @@ not the whole table.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,7 +139,16 @@ class Ledger:
                .agg(F.max_by(F.col(column), F.col("run_stamp"))).first())
         return None if row is None else row[0]
 
-
-def run_stamp() -> int:
-    """Monotonic-enough run order for ledger rows: wall clock in nanoseconds."""
-    return time.time_ns()
+    def claim_run(self) -> int:
+        """A number for a new run, higher than those of all recorded ones.
+
+        The run owns the number because it created the file of that name, which
+        only one driver can do, whatever its clock says.
+        """
+        jvm, number = self.spark._jvm, (self.read().agg(F.max("run_stamp")).first()[0] or 0) + 1
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}-runs")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        while not files.createNewFile(jvm.org.apache.hadoop.fs.Path(folder, str(number))):
+            number += 1
+        return number

@@ -14,6 +14,7 @@ from tests.conftest import duck_views
 CASES = {
     "category_ancestor_closure": (J.category_ancestor_closure, J.ANCESTOR_CLOSURE_SQL),
     "clean_category_names": (J.clean_category_names, J.CLEAN_CATEGORIES_SQL),
+    "category_sales_rollup": (J.category_sales_rollup, J.CATEGORY_SALES_SQL),
     "category_boosts": (J.category_boosts, J.CATEGORY_BOOSTS_SQL),
     "product_boosts": (J.product_boosts, J.PRODUCT_BOOSTS_SQL),
     "product_category_links": (J.product_category_links, J.CATEGORY_LINKS_SQL),

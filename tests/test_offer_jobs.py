@@ -21,6 +21,7 @@ CASES = {
     "offer_order_baskets": (J.offer_order_baskets, J.ORDER_BASKETS_SQL),
     "unexpired_special_prices": (J.unexpired_special_prices, J.UNEXPIRED_PRICES_SQL),
     "offer_price_classes": (J.offer_price_classes, J.PRICE_CLASSES_SQL),
+    "offer_price_lists": (J.offer_price_lists, J.PRICE_LISTS_SQL),
     "offer_lowest_price": (J.offer_lowest_price, J.LOWEST_PRICE_SQL),
     "cod_denied_sellers": (J.cod_denied_sellers, J.COD_DENIED_SELLERS_SQL),
     "offer_cod_eligibility": (J.offer_cod_eligibility, J.COD_ELIGIBILITY_SQL),

@@ -43,6 +43,15 @@ def test_quotes_inside_serialised_values(spark):
     assert read(spark, text, lambda c: php_array_ints(c, "values")) == [42]
 
 
+def test_serialised_strings_end_where_their_length_says(spark):
+    """Made-up values that look like further items, hold line breaks or take several bytes a letter."""
+    for value in ('a";i:5;b', 'x";}', 'ü漢";N;', "two\nlines", ""):
+        text = f'a:2:{{i:0;s:{len(value.encode())}:"{value}";i:1;s:2:"42";}}'
+        assert read(spark, text, php_array_ints) == [0, 1]
+        assert read(spark, text, lambda c: php_array_ints(c, "values")) == [42]
+    assert read(spark, 'a:2:{i:0;s:9:"ab";i:1;i:3;}', php_array_ints) == [0]
+
+
 def test_replies_must_be_one_whole_object(spark):
     good = '{"response": {"successful": [1, 99999999999999999999], "failed": [{"product_id": 2, "error": "e"}]}}'
     rows = [(1, 1, dt.datetime(2024, 1, 1), [1, 2, 3], [5, 5, 5], body) for body in (good, good + "<html>")]
