@@ -115,11 +115,16 @@ def test_retries_follow_the_last_row(spark, tmp_path):
     shop(spark, root)
     state, closed = new_run_dir(spark, "test_retries"), tmp_path / "closed"
     closed.touch()
-    rows = {r.product_id: r for r in stream_jobs.catalog_sync(spark, root, index(str(closed)), state, retries=2).collect()}
+
+    def synced(retries: int) -> dict:
+        status = stream_jobs.catalog_sync(spark, root, index(str(closed)), state, retries=retries)
+        return {r.product_id: r for r in status.join(stream_jobs.catalog_refusals(spark, state), "product_id").collect()}
+
+    rows = synced(2)
     assert rows[2].refusals == 3 and rows[2].target_base_log_id == 0 and rows[2].last_error == "busy"
     assert rows[4].refusals == 0 and rows[4].last_error == "no such id in source"
     closed.unlink()
-    rows = {r.product_id: r for r in stream_jobs.catalog_sync(spark, root, index(str(closed)), state, retries=1).collect()}
+    rows = synced(1)
     assert rows[2].refusals == 3 and rows[2].target_base_log_id == 2
 
 
