@@ -1,9 +1,15 @@
 """Quality filtering by weak supervision.
 
 Each rule looks at one property of a text and votes good, bad or abstains.  No
-rule decides alone: expectation-maximisation estimates from all documents'
-votes how often each rule votes either way on good and on bad texts, and Bayes'
-rule turns a document's votes into the probability that it is good.
+rule decides alone: expectation-maximisation estimates from the votes how often
+each rule votes either way on good and on bad texts, and Bayes' rule turns a
+document's votes into the probability that it is good.  How far a rule can be
+trusted is bounded, so several good votes outweigh one bad vote, and two bad
+votes of rules that rarely meet still count.
+
+The estimate is made from all texts that pass the plain limits on length and
+repetition.  Those that don't are rejected anyway, and their rules fire together
+for a reason that the votes on the other texts say nothing about.
 
 Votes depend on a document alone and there are at most 3 ** rules patterns of
 them, so the model is fitted exactly from one count per pattern.
@@ -11,6 +17,7 @@ them, so the model is fitted exactly from one count per pattern.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,17 +31,19 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Rules are written to spare good texts: at least this share of votes on them is right.
-GOOD_FLOOR = 0.995
+# Least and highest share of good votes that any rule is taken to give to bad and to good texts.
+TRUST = (0.4, 0.8), (0.9, 0.99)
 # Common function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset(w.encode() for w in """
 the of and to in a is that for it was on are as with be by at this or an from which not but
 der die und das den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus
 le la les et des en un une du que est pour qui dans par sur au avec ne se pas plus ce il
 el los las y por con no para su al lo como más o pero sus del se una""".split())
+# Letters that none of these languages uses; a text full of them is in another one.
+OTHER_LETTERS = re.compile("[^\x00-\xbfäöüßàâæçéèêëîïôœùûÿáíóúñÄÖÜÀÂÆÇÉÈÊËÎÏÔŒÙÛŸÁÍÓÚÑ\u2000-\u20cf]")
 
 FEATURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_function_words long, n_upper_words long, n_same_neighbours long, n_unfinished_lines long")
+            "n_function_words long, n_upper_words long, n_same_neighbours long, n_other_letters long")
 
 
 def text_features(text: str) -> tuple[int, ...]:
@@ -63,7 +72,7 @@ def text_features(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated,
             sum(1 for w in words if w.lower() in FUNCTION_WORDS),
             sum(1 for w in words if w.isupper() and len(w) > 1), same,
-            sum(1 for line in lines if line.rstrip(BLANKS)[-1] not in ".!?:;\"'»”)"))
+            0 if text.isascii() else len(OTHER_LETTERS.findall(text)))
 
 
 def features(text: Column) -> Column:
@@ -98,7 +107,8 @@ RULES = (
     Rule("symbols", "n_symbols / n_words", 0.02, 0.1),
     Rule("repeated_words", "n_repeat_words / n_words", 0.1, 0.3),
     Rule("same_neighbours", "n_same_neighbours / n_words", 0.02, 0.1),
-    Rule("function_words", "n_function_words / n_words", 0.12, 0.04),
+    Rule("function_words", "CASE WHEN 100 * n_other_letters <= word_chars THEN n_function_words / n_words END",
+         0.12, 0.04),
     Rule("upper_case", "n_upper_words / n_words", 0.1, 0.4),
     Rule("word_length_high", "word_chars / n_words", 8.0, 12.0),
     Rule("word_length_low", "word_chars / n_words", 3.5, 2.5),
@@ -111,18 +121,16 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, prior: float = 0.8, rounds:
     """Estimate (share of good texts, P(vote good | bad text, good text) per rule).
 
     ``votes`` has a row per pattern with 1, 0 or -1 for an abstention.  The
-    start takes each rule to be right in four cases of five, which also fixes
-    which class is called good.
+    start, in the middle of ``TRUST``, also fixes which class is called good.
     """
-    rates = np.tile([[0.2], [0.8]], votes.shape[1])
+    rates = np.tile([[sum(limits) / 2] for limits in TRUST], votes.shape[1])
     for _ in range(rounds):
         good = posterior(votes, prior, rates)
         new = []
-        for weight in ((1 - good) * counts, good * counts):
+        for weight, limits in zip(((1 - good) * counts, good * counts), TRUST):
             yes = weight @ (votes == 1)
             no = weight @ (votes == 0)
-            new.append((yes + 1) / (yes + no + 2))
-        new[1] = np.maximum(new[1], GOOD_FLOOR)
+            new.append(np.clip((yes + 1) / (yes + no + 2), *limits))
         new_prior = float(np.clip((good @ counts + 1) / (counts.sum() + 2), 0.02, 0.98))
         done = np.abs(np.array(new) - rates).max() < 1e-9 and abs(new_prior - prior) < 1e-9
         rates, prior = np.array(new), new_prior
@@ -146,18 +154,19 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0
     """
     spark = docs.sparkSession
     pattern = F.concat_ws("", *[F.coalesce(rule.vote().cast("string"), F.lit("-")) for rule in rules])
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = cut_lineage(docs.select("doc_id", features(F.col("text")).alias("f")).select("doc_id", "f.*")
-                       .withColumn("votes", pattern))
-    patterns = rows.groupBy("votes").count().toPandas()  # at most 3 ** rules rows
+                       .withColumn("votes", pattern).withColumn("base_failed", failed))
+    # At most 3 ** rules rows.
+    patterns = rows.groupBy("votes").agg(F.count_if(~F.col("base_failed")).alias("count")).toPandas()
     votes = np.array([[{"1": 1, "0": 0, "-": -1}[v] for v in p] for p in patterns["votes"]],
                      int).reshape(-1, len(rules))
     prior, rates = fit_votes(votes, patterns["count"].to_numpy(float))
     table = spark.createDataFrame(
         [(p, float(q)) for p, q in zip(patterns["votes"], posterior(votes, prior, rates))],
         "votes string, quality double")
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (rows.join(F.broadcast(table), "votes").withColumn("base_failed", failed)
+    return (rows.join(F.broadcast(table), "votes")
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)))
 
 
