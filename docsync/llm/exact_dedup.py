@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsync.llm.skew import join_counted
 from docsync.session import cut_lineage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -25,8 +26,6 @@ HEAD_CHARS = 64
 # Bits of the bitmap for every shared (length, head), and at most: 32 MB.
 BITS_PER_KEY = 64
 MOST_BITS = 1 << 28
-# Groups large enough to overload a task, at most.
-MOST_LARGE = 1000
 
 
 def canonical(text: Column) -> Column:
@@ -70,29 +69,18 @@ def exact_duplicates(docs: DataFrame, every_digest: bool = False) -> DataFrame:
         "doc_id", "chars", "shared", F.monotonically_increasing_id().alias("row"),
         (digest if every_digest else F.when(F.col("shared"), digest)).alias("text_sha256")))
     first = F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("row"))
-    groups = (rows.where("shared").groupBy(F.col("text_sha256").alias("digest"))
-              .agg(F.count("*").alias("size"), F.min(first).alias("first")).where("size > 1"))
+    groups = cut_lineage(rows.where("shared").groupBy(F.col("text_sha256").alias("digest"))
+                         .agg(F.count("*").alias("size"), F.min(first).alias("first")).where("size > 1")
+                         .withColumn("held", F.col("size")))
+    # A text told apart already has a key of its own, as null keys would meet in one task.
+    rows = rows.withColumn("digest", F.when(F.col("shared"), F.col("text_sha256")).otherwise(F.col("row").cast("string")))
     found = F.col("first").isNotNull()
-    return _with_group(rows, cut_lineage(groups)).select(
+    return join_counted(rows, groups, "digest", "held", "left").select(
         "doc_id", F.when(found, F.col("first.id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
         F.when(found, F.col("first.row") == F.col("row")).otherwise(True).alias("kept"), "text_sha256")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with the group of their digest, if any.
-
-    Groups with over one in ``MOST_LARGE`` rows are sent to the rows, not the
-    rows to them: there are at most ``MOST_LARGE`` such groups.
-    """
-    same = F.col("text_sha256") == F.col("digest")
-    least = rows.count() / MOST_LARGE
-    large = F.broadcast(groups.where(F.col("size") > least))
-    others = rows.join(large, F.col("shared") & same, "left_anti").join(
-        groups.where(F.col("size") <= least), F.col("shared") & same, "left")
-    return others.unionByName(rows.where("shared").join(large, same))
-
-
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``exact_duplicates`` drops; doc_id must be unique."""
     dropped = exact_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id"))

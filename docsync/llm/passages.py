@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsync.llm.skew import join_counted
 from docsync.session import cut_lineage
 
 SHINGLE = 5
@@ -208,23 +209,25 @@ def chains(docs: DataFrame) -> DataFrame:
     places of the seed in the document (at) and in the earlier one (first_at).
     """
     table = cut_lineage(seed_table(docs))
-    firsts = (table.where("at >= 0").groupBy("seed")
-              .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by("at", "doc").alias("first_at"))
-              .where("first < last").drop("last"))
+    firsts = cut_lineage(
+        table.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
+                                  F.min_by("at", F.when(F.col("at") >= 0, F.col("doc"))).alias("first_at"), F.count("*").alias("held"))
+        .where("first < last").drop("last"))
     place = F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at")).cast("long")
     # Two documents can only share a pair whose first seed they share.
-    shared = cut_lineage(table.join(firsts, "seed").select("pair", "doc", place.alias("at"), "first", "first_at"))
+    shared = cut_lineage(join_counted(table, firsts, "seed", "held").select("pair", "doc", place.alias("at"), "first", "first_at"))
     pairs = shared.where("pair != 0")
-    holders = (pairs.groupBy("pair").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
-                                         F.min_by("at", F.struct("doc", "at")).alias("first_at"))
-               .where("first < last").drop("last"))
+    holders = cut_lineage(
+        pairs.groupBy("pair").agg(F.min("doc").alias("first"), F.max("doc").alias("last"),
+                                  F.min_by("at", F.struct("doc", "at")).alias("first_at"), F.count("*").alias("held"))
+        .where("first < last").drop("last"))
 
     def match(mark: int) -> list[Column]:
         return [F.col("doc"), F.col("first"), F.shiftleft("at", 32).bitwiseOR(F.col("first_at").cast("long"))
                 .bitwiseOR(F.lit(mark).cast("long")).alias("match")]
 
     matches = (shared.where("doc > first").select(match(0))
-               .union(pairs.drop("first", "first_at").join(holders, "pair").where("doc > first").select(match(PAIR)))
+               .union(join_counted(pairs.drop("first", "first_at"), holders, "pair", "held").where("doc > first").select(match(PAIR)))
                .groupBy("doc", "first").agg(F.collect_list("match").alias("matches"))
                .where((F.size("matches") > 1) | (F.col("matches")[0].bitwiseAND(F.lit(PAIR).cast("long")) != 0)))
 
