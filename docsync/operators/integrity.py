@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsync.session import cut_lineage
+
 # (child table, child column, parent table, parent column, values to ignore):
 # references whose non-null value must name an existing parent row.
 REFERENCES = [
@@ -35,27 +37,29 @@ def _emit(name: str, stats: DataFrame, checks: list[str]) -> DataFrame:
 def table_checks(name: str, df: DataFrame) -> DataFrame:
     """rows, repeated_rows, repeated_keys and null_keys of one table (first column is the key).
 
-    Copies are counted by one grouping on whole rows, keys by one grouping on
-    the key; both pre-aggregate before their shuffle.
+    Rows are grouped by key and hash, so whole rows move only where a hash
+    repeats and copies have to be told from chance.
     """
-    key = df.columns[0]
-    rows = df.groupBy(*df.columns).count().agg(
-        F.sum("count").alias("rows"), (F.sum("count") - F.count(F.lit(1))).alias("repeated_rows"))
-    keys = df.groupBy(key).count().agg(
-        (F.sum("count") - F.count(F.lit(1))).alias("repeated_keys"),
-        F.sum(F.when(F.col(key).isNull(), F.col("count")).otherwise(0)).alias("null_keys"))
-    return _emit(name, rows, ["rows", "repeated_rows"]).unionByName(
-        _emit(name, keys, ["repeated_keys", "null_keys"]))
+    print_ = F.xxhash64(*df.columns)
+    cells = cut_lineage(df.select(F.col(df.columns[0]).alias("key"), print_.alias("print"))
+                        .groupBy("key", "print").agg(F.count("*").alias("n")))
+    keys = cells.groupBy("key").agg(F.sum("n").alias("n")).agg(
+        F.sum("n").alias("rows"), (F.sum("n") - F.count("*")).alias("repeated_keys"),
+        F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("null_keys"))
+    suspects = cells.where("n > 1").select("print").distinct()
+    copies = (df.join(suspects, print_ == F.col("print"), "left_semi").groupBy(*df.columns).count()
+              .agg((F.sum("count") - F.count("*")).alias("repeated_rows")))
+    return _emit(name, keys, ["rows", "repeated_keys", "null_keys"]).unionByName(_emit(name, copies, ["repeated_rows"]))
 
 
 def dangling(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
              ignore: list) -> DataFrame:
-    """Count of child rows whose non-null reference names no parent row."""
+    """Count of child rows whose non-null reference names no parent row; references are counted before the join."""
     refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
     if ignore:
         refs = refs.where(~F.col("_ref").isin(ignore))
-    missing = refs.join(parent.select(F.col(parent_column).alias("_ref")).distinct(), "_ref", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("bad_rows"))
+    missing = refs.groupBy("_ref").count().join(parent.select(F.col(parent_column).alias("_ref")).distinct(), "_ref", "left_anti")
+    return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("bad_rows"))
 
 
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docsync.operators import attributes as AT
 from docsync.operators import products as PR
+from docsync.session import cut_lineage
 from docsync.sources.tables import Tables
 
 
@@ -39,16 +41,22 @@ def catalog_variants(spark: SparkSession, root: str) -> DataFrame:
     return AT.variants(Tables(spark, root).products)
 
 
+def _variants_and_attributes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The variants of configurable products and these variants' attributes, stored as later steps read both repeatedly."""
+    products = Tables(spark, root).products
+    variants = cut_lineage(AT.variants(products).where("is_configurable_effective"))
+    involved = products.join(variants.select(F.col("variant_id").alias("product_id")), "product_id", "left_semi")
+    return variants, cut_lineage(AT.attribute_rows(involved))
+
+
 def variant_common_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Attribute triples shared by every listed sibling of a configurable product."""
-    products = Tables(spark, root).products
-    return AT.common_attributes(AT.variants(products), AT.attribute_rows(products))
+    return AT.common_attributes(*_variants_and_attributes(spark, root))
 
 
 def variant_distinguishing_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Per variant, the attribute triples that set it apart from its siblings."""
-    products = Tables(spark, root).products
-    v, attrs = AT.variants(products), AT.attribute_rows(products)
+    v, attrs = _variants_and_attributes(spark, root)
     return AT.distinguishing_attributes(v, attrs, AT.common_attributes(v, attrs))
 
 
