@@ -23,12 +23,12 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 # Longer pieces are rare and are not cached, which bounds the caches' bytes.
 LONGEST_CACHED = 64
 # Characters of a long word that one search of the automaton covers.
 SEARCHED = 32
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 500_000
 WORD_END = "</w>"
 
 
