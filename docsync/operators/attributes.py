@@ -43,13 +43,10 @@ def attribute_rows(products: DataFrame) -> DataFrame:
 
 
 def normalize_values(rows: DataFrame, max_len: int = MAX_VALUE_LENGTH) -> DataFrame:
-    """Cut text values to ``max_len`` characters, then decode JSON-array text."""
-    cut = F.substring(F.col("value"), 1, max_len)
-    arr = json_array_texts(cut)
-    has_value = F.col("value").isNotNull()
-    value = F.when(has_value & arr.isNull(), cut).when(has_value, F.lit(None).cast("string"))
-    values = F.when(has_value & arr.isNotNull(), arr).when(has_value, F.col("values")) \
-        .otherwise(F.col("values"))
+    """Decode text values that are a JSON array, however long, and cut all others to ``max_len`` characters."""
+    arr = json_array_texts(F.col("value"))
+    value = F.when(arr.isNull(), F.substring(F.col("value"), 1, max_len))
+    values = F.coalesce(arr, F.col("values"))
     return rows.select("product_id", "position", "name", value.alias("value"), values.alias("values"))
 
 

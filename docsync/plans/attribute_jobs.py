@@ -32,7 +32,7 @@ def product_attribute_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribute_value_normalization(spark: SparkSession, root: str) -> DataFrame:
-    """Attribute rows with long text cut and JSON-array text decoded."""
+    """Attribute rows with JSON-array text decoded and other long text cut."""
     return AT.normalize_values(AT.attribute_rows(Tables(spark, root).products))
 
 

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from docsync.operators.attributes import DESCRIPTIVE_COLUMNS
+from docsync.operators.attributes import DESCRIPTIVE_COLUMNS, normalize_values
 from docsync.plans import attribute_jobs as J
 
 
@@ -72,13 +72,24 @@ def test_attribute_rows_and_normalization(spark, request, folder):
     norm = {}
     for key, (name, value, values) in want.items():
         if value is not None:
-            cut = value[:32765]
-            arr = array_texts(cut)
-            value, values = (None, arr) if arr is not None else (cut, values)
+            arr = array_texts(value)
+            value, values = (None, arr) if arr is not None else (value[:32765], values)
         norm[key] = (name, value, values)
     assert _got(J.attribute_value_normalization(spark, root)) == norm
 
 
+def test_long_arrays_are_decoded_whole_and_other_long_text_is_cut(spark):
+    array = json.dumps([str(n) for n in range(10_000)])
+    open_array = "[" + "1," * 20_000
+    rows = spark.createDataFrame(
+        [(1, 1, "a", array, None), (1, 2, "b", open_array, None), (1, 3, "c", "short", None),
+         (1, 4, "d", None, ["kept"]), (1, 5, "e", None, None), (1, 6, "f", "[]", None)],
+        "product_id long, position int, name string, value string, values array<string>")
+    assert _got(normalize_values(rows)) == {
+        (1, 1): ("a", None, [str(n) for n in range(10_000)]), (1, 2): ("b", open_array[:32765], None),
+        (1, 3): ("c", "short", None), (1, 4): ("d", None, ["kept"]), (1, 5): ("e", None, None), (1, 6): ("f", None, [])}
+
+
 def _sibling_ids(text):
     out = []
     for piece in (text or "").split(","):
