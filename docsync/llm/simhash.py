@@ -6,6 +6,10 @@ shards by each pair of quarters; a shard holds every candidate for its members
 and is searched with a BK-tree, whose children are keyed by their distance to
 the parent.  A shard passes on one link for each member to its cluster, so large
 groups cost as many links as they have members.
+
+Many slightly edited copies of a text can meet in one shard.  A large shard is
+dealt out again in the same way, by pairs of the four bytes in which its members
+may still differ, so no tree ever holds more than 65,536 fingerprints.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.llm.components import connected_components
+from docsync.llm.skew import join_counted
 from docsync.session import cut_lineage
 
 HASH_SEED = 42
 SLICE = 1 << 16
+# Shards with more fingerprints are dealt out again.
+LARGE_SHARD = 4096
 
 
 def simhash(text: bytes, shingle: int) -> int:
@@ -111,19 +118,38 @@ def _shard_links(prints: list[int], nodes: list[int], radius: int) -> Iterator[t
             yield node, nodes[j]
 
 
-def similar_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+def _pairs_of_parts(value: Column, bits: int) -> list[tuple[Column, Column]]:
+    """(key, rest) for each pair of the four ``bits`` wide parts of ``value``: the pair, and the other two parts."""
+    part = [F.shiftrightunsigned(value, bits * (3 - i)).bitwiseAND(F.lit((1 << bits) - 1)) for i in range(4)]
+    joined = lambda i, j: F.shiftleft(part[i], bits).bitwiseOR(part[j])
+    return [(joined(i, j) + F.lit(k << 32), joined(*({0, 1, 2, 3} - {i, j})))
+            for k, (i, j) in enumerate(combinations(range(4), 2))]
+
+
+def _shards(prints: DataFrame, large_shard: int) -> DataFrame:
+    """(print, node, shard): prints at most two bits apart share a shard."""
+    keys = F.array(*[F.struct(key.alias("shard"), rest.alias("rest"))
+                     for key, rest in _pairs_of_parts(F.col("print"), 16)])
+    shards = prints.select("print", "node", F.inline(keys))
+    large = cut_lineage(shards.groupBy("shard").agg(F.count("*").alias("held")).where(F.col("held") > large_shard)
+                        .withColumn("large", F.lit(True)))
+    if large.isEmpty():
+        return shards.drop("rest")
+    # Parts of different shards may meet under one hash: a tree that holds more finds no less.
+    parts = F.array(*[F.xxhash64("shard", key) for key, _ in _pairs_of_parts(F.col("rest"), 8)])
+    return join_counted(shards, large, "shard", "held", "left").select(
+        "print", "node", F.explode(F.when(F.col("large"), parts).otherwise(F.array("shard"))).alias("shard"))
+
+
+def similar_fingerprints(prints: DataFrame, max_bits: int = 2, large_shard: int = LARGE_SHARD) -> DataFrame:
     """Links (a, b) that connect all fingerprints at most ``max_bits`` apart.
 
     ``prints`` has distinct values in ``print`` and a unique ``node`` for each.
-    Up to two bits are supported by the shards' keys.
+    Up to two bits are supported by the shards' keys.  It should be stored, as it is read more than once.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    quarter = [F.shiftrightunsigned("print", 48 - 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
-    keys = [F.shiftleft(quarter[i], 16).bitwiseOR(quarter[j]) + F.lit(k << 32)
-            for k, (i, j) in enumerate(combinations(range(4), 2))]
-    shards = (prints.select("print", "node", F.explode(F.array(*keys)).alias("shard"))
-              .repartition("shard").sortWithinPartitions("shard", "node"))
+    shards = _shards(prints, large_shard).repartition("shard").sortWithinPartitions("shard", "node")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, values, nodes = None, [], []

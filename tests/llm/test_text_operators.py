@@ -161,25 +161,39 @@ def test_fingerprints_match_their_definition(text):
     assert simhash.simhash(text.encode(), 3) == plain_print(text, 3)
 
 
-def test_fingerprint_links_match_all_pairs(spark):
+@pytest.mark.parametrize("large_shard", [simhash.LARGE_SHARD, 8, 1])
+def test_fingerprint_links_match_all_pairs(spark, large_shard):
     rng = random.Random(4)
     values = {rng.getrandbits(64) for _ in range(60)}
+    centre = min(values)
+    values |= {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))) for _ in range(150)}
     for value in list(values):
         for _ in range(rng.randint(0, 6)):  # chains of steps of one to three bits
             for _ in range(rng.randint(1, 3)):
                 value ^= 1 << rng.randrange(64)
             values.add(value)
     values = sorted(values)
-    top = list(range(len(values)))
-    for _ in values:
-        for i, a in enumerate(values):
-            top[i] = min(top[j] for j, b in enumerate(values) if (a ^ b).bit_count() <= 2)
+    near = [[j for j, b in enumerate(values) if (a ^ b).bit_count() <= 2] for a in values]
+    top, before = list(range(len(values))), None
+    while top != before:
+        before = top
+        top = [min(top[j] for j in own) for own in near]
     rows = [(v - (1 << 64 if v >> 63 else 0), i) for i, v in enumerate(values)]
-    links = simhash.similar_fingerprints(spark.createDataFrame(rows, "print long, node long"))
+    links = simhash.similar_fingerprints(spark.createDataFrame(rows, "print long, node long"), 2, large_shard)
     found = dict(connected_components(links).collect())
     assert {i: found.get(i, i) for i in range(len(values))} == dict(enumerate(top))
 
 
+def test_no_shard_holds_all_edited_copies(spark):
+    centre = 0x0123_4567_89AB_CDEF
+    edited = [(centre ^ (1 << a) ^ (1 << b) ^ (1 << c)) for a in range(40) for b in range(a) for c in range(b)]
+    rows = [(v - (1 << 64 if v >> 63 else 0), i) for i, v in enumerate(edited)]
+    prints = spark.createDataFrame(rows, "print long, node long")
+    sizes = [[r["count"] for r in simhash._shards(prints, most).groupBy("shard").count().collect()]
+             for most in (len(rows), 500)]
+    assert max(sizes[0]) > 2000 and max(sizes[1]) < 700
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = [(5, prose(1, 200)), (3, prose(1, 200)), (9, prose(2, 200)), (9, prose(2, 200)), (None, prose(1, 200)),
              (11, None), (12, "")]
