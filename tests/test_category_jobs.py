@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from docsync.operators import categories as CA
 from docsync.plans import category_jobs as J
@@ -97,3 +98,16 @@ def test_fmcg_hierarchy_repeats_shared_ancestors(spark):
     inactive = _cats(spark, [(1, 0, "fmcg", 0), (2, 1, "mid", 1)])
     pc1 = spark.createDataFrame([(9, 2)], "product_id bigint, category_id bigint")
     assert sorted(r.category_id for r in CA.fmcg_hierarchy(pc1, inactive).collect()) == [2]
+
+
+def test_orders_above_few_products_are_spread_over_tasks(spark):
+    """Made-up sales of one product in 50 categories: its orders are compared in more than one task."""
+    categories = spark.range(1, 51).select(F.col("id").alias("category_id"))
+    assigned = categories.select(F.lit(1).cast("bigint").alias("product_id"), "category_id")
+    closure = spark.createDataFrame([], CA.CLOSURE)
+    sales = spark.range(100).select(F.lit(1).cast("bigint").alias("product_id"), F.col("id").alias("order_id"),
+                                    F.lit(2).alias("quantity"), F.lit(3).cast("decimal(18,4)").alias("price"))
+    sold = CA.category_sales(categories, assigned, closure, sales)
+    assert {tuple(r)[1:] for r in sold.collect()} == {(1, 100, 200, 300)}
+    plan = sold._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
