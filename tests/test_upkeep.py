@@ -172,3 +172,26 @@ def test_publish_delays(spark):
     assert sorted(map(tuple, publish_delays(log, acks, ["c", "m"]).collect())) == [
         ("c", january, 4, 0, 4, None, None), ("c", february, 1, 0, 1, None, None),
         ("m", january, 4, 4, 0, 12.0, 40.0), ("m", february, 1, 0, 1, None, None)]
+
+
+def test_a_refused_document_is_built_once(spark, tmp_path, monkeypatch):
+    root, closed = f"{tmp_path}/tables", tmp_path / "closed"
+    tables = shop(spark, root)
+    closed.touch()
+    built, build = [], publish_jobs.catalog_documents
+
+    def counted(t, keys, **options):
+        built.append(sorted(r.product_id for r in keys.collect()))
+        return build(t, keys, **options)
+
+    monkeypatch.setattr(publish_jobs, "catalog_documents", counted)
+    state = new_run_dir(spark, "test_built_once")
+    stream_jobs.catalog_sync(spark, root, index(str(closed)), state, retries=2)
+    assert built == [[1, 2]]
+    assert stream_jobs.catalog_refusals(spark, state).where("product_id = 2").first().refusals == 3
+    # A pass that finds no document from before builds it.
+    closed.unlink()
+    status = KeyedTable(spark, f"{state}/status", "product_id", K.CATALOG_SYNC_STATUS)
+    publish_jobs.catalog_pass(tables, status, f"{state}/passes/last", index(str(closed)), kept=f"{tmp_path}/kept", again=True)
+    assert built == [[1, 2], [2]]
+    assert status.read().where("product_id = 2").first().target_base_log_id == 2
