@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from docsync.operators import categories as CA
 from docsync.plans import category_jobs as J
+from docsync.session import cut_lineage
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_views
 
@@ -111,3 +113,14 @@ def test_orders_above_few_products_are_spread_over_tasks(spark):
     assert {tuple(r)[1:] for r in sold.collect()} == {(1, 100, 200, 300)}
     plan = sold._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_categories_move_to_their_product_once(spark):
+    """The forest and the levels group a product's categories without joining them to each other first."""
+    cats = _cats(spark, [(1, 0, "r", 1), (2, 1, "c", 1), (3, 2, "g", 1)])
+    closure = CA.ancestor_closure(cats)
+    links = spark.createDataFrame([(9, 3), (8, 2)], "product_id bigint, category_id bigint")
+    pairs = cut_lineage(CA.category_pairs(links, closure, cats))
+    for rows in (CA.category_forest(pairs, cats, closure), CA.category_levels(pairs, closure)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange hashpartitioning\(product_id", plan)) == 1, plan
