@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import unicodedata
 from functools import lru_cache
@@ -79,6 +80,8 @@ class WordBpe:
         self.automaton.make_automaton()
         self.splitter = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+        # The same for lower-case ASCII, which needs no tables of letters and takes half the time.
+        self.ascii_splitter = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^ \t-\ra-z0-9]+")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -174,12 +177,13 @@ class WordBpe:
         return known
 
     def _plain(self, text: str) -> bytes:
+        splitter = self.ascii_splitter
         if not text.isascii():
+            splitter = self.splitter
             # Letters are lowered one by one: a final sigma is no special case.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        text = text.lower()
         known, new = self.pieces.get, self._piece
-        return b"".join([known(p) or new(p) for p in self.splitter.findall(text)])
+        return b"".join([known(p) or new(p) for p in splitter.findall(text.lower())])
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -230,3 +234,21 @@ def decode(ids: Column, path: str | None = None) -> Column:
         return pd.Series([bpe.decode(p) if p else "" for p in packed], dtype=object)
 
     return texts(ids)
+
+
+def encode_and_decode(text: Column, path: str | None = None) -> Column:
+    """A struct of each text's ``ids``, as from ``encode``, and the text they are ``decoded`` to.
+
+    Where one query needs both, this encodes every text once.  Spark puts
+    ``encode`` into the call of a ``decode`` that follows it and runs it twice.
+    """
+    path = path or default_path()
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        bpe = word_bpe(path)
+        ids = [bpe.encode(t) if t else b"" for t in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "decoded": pd.Series([bpe.decode(i) for i in ids], dtype=object)})
+
+    return both(text)

@@ -84,9 +84,8 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    ids = _documents(spark, root).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    decoded = ids.select("*", bpe.decode(F.col("ids")).alias("decoded"))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    coded = _documents(spark, root).select("doc_id", bpe.encode_and_decode(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.*").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
 import time
 import zlib
 from collections import defaultdict
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docsync.llm import bpe, packing, sharding, vector_search
+from docsync.llm import bpe, jobs, packing, sharding, vector_search
 
 # Made up to reach every branch of splitting, case and normal forms.
 ODD_TEXTS = ["", " ", "a", "Hello, World's  end", "ab" * 3000, "!" * 500, "it's don'T we'LL I'm", "ΟΔΥΣΣΕΥΣ σς",
@@ -77,6 +79,21 @@ def test_encoding_a_table(spark):
     assert [(r["doc_id"], r["text"]) for r in rows] == [(1, "a</w> b</w>"), (2, ""), (None, "")]
 
 
+def test_documents_are_encoded_once(spark, tmp_path):
+    texts = {1: "It's a b", 2: None, 3: "", None: "é 12"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digests = jobs.encode_documents(spark, str(tmp_path))
+    own = bpe.word_bpe(bpe.default_path())
+    want = {}
+    for doc, text in texts.items():
+        ids = own.encode(text or "")
+        want[doc] = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids).encode()).hexdigest())
+    assert {r[0]: tuple(r)[1:] for r in digests.collect()} == want
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    calls = re.search(r"ArrowEvalPython \[(.*?)\], \[", plan).group(1)
+    assert plan.count("ArrowEvalPython") == 1 and calls.count("(text#") == 1
+
+
 def check_packed(rows, ids: dict, length: int) -> int:
     """Every document is whole, every sequence gapless; returns the number of sequences."""
     parts, sequences = defaultdict(list), defaultdict(list)
