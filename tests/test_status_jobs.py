@@ -152,6 +152,17 @@ def test_reply_shapes(spark):
     assert got[(6, 2)] == (False, NO_SUCH_ID) and got[(6, 3)] == (False, "b")
 
 
+def test_a_reply_is_parsed_once(spark):
+    from docsync.operators.acks import reconcile_acks
+    body = json.dumps({"response": {"successful": [1], "failed": [{"product_id": 2, "error": "made up"}]}})
+    replies = spark.createDataFrame([(1, 1, None, [1, 2], [5, 6], body)], "response_id bigint, batch_id bigint, "
+                                    "sent_at timestamp_ntz, sent_keys array<bigint>, sent_versions array<bigint>, body string")
+    acks = reconcile_acks(replies)
+    assert sorted((r.product_id, r.sent_version, r.ok, r.error) for r in acks.collect()) == [
+        (1, 5, True, None), (2, 6, False, "made up")]
+    assert acks._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_batches_with_a_hot_shard_and_small_blocks(spark):
     from docsync.operators.changes import payload_batches
     # Every key in shard 0, spread over many blocks of 7 ids.
