@@ -17,9 +17,11 @@ from docsync.functions.time import ntz
 from docsync.operators.pricing import end_time
 from docsync.session import cut_lineage
 
-# Aligned blocks that make up the steps from ``first`` up to, not including, ``stop``.
+KINDS = ("flash", "promo", "selling")
+# Aligned blocks that make up the steps from ``first`` up to, not including, ``stop``.  None is longer than these
+# steps, so the last level is the number of binary digits of their count, less one.
 _BLOCKS = """filter(flatten(transform(
-    transform(sequence(0, levels), k -> struct(k AS level, shiftright(first + shiftleft(1L, k) - 1, k) AS low,
+    transform(sequence(0, length(bin(stop - first)) - 1), k -> struct(k AS level, shiftright(first + shiftleft(1L, k) - 1, k) AS low,
                                                shiftright(stop, k) AS high)),
     b -> array(IF(b.low < b.high AND b.low % 2 = 1, struct(b.level AS level, b.low AS block), NULL),
                IF(b.low + b.low % 2 < b.high AND b.high % 2 = 1, struct(b.level AS level, b.high - 1 AS block), NULL)))),
@@ -46,20 +48,24 @@ def price_timeline(offers: DataFrame, specials: DataFrame, start: dt.datetime, e
     moments = (priced.select("offer_id", low.alias("at")).unionByName(running.select("offer_id", F.col("since").alias("at")))
                .unionByName(running.select("offer_id", F.col("until").alias("at"))).distinct())
     by_time = Window.partitionBy("offer_id").orderBy("at")
-    levels = F.ceil(F.log2(F.count("*").over(Window.partitionBy("offer_id")) + F.lit(1))).cast("int")
+    # The steps after an offer's first moment are the most that a special price can run for.
+    longest = F.count("*").over(Window.partitionBy("offer_id")) - 1
     steps = cut_lineage(moments.select("offer_id", "at", (F.row_number().over(by_time) - 1).cast("long").alias("step"),
-                                       levels.alias("levels")))
-    first = steps.select("offer_id", F.col("at").alias("since"), F.col("step").alias("first"), "levels")
-    stop = steps.select("offer_id", F.col("at").alias("until"), F.col("step").alias("stop"))
-    best = (running.join(first, ["offer_id", "since"]).join(stop, ["offer_id", "until"])
+                                       (F.length(F.bin(longest)) - 1).alias("top_level")))
+    starts, ends = steps.alias("starts"), steps.alias("ends")
+    best = (running.alias("r").join(starts, F.expr("r.offer_id = starts.offer_id AND since = starts.at"))
+            .join(ends, F.expr("r.offer_id = ends.offer_id AND until = ends.at"))
+            .select("r.offer_id", "kind", "special", F.col("starts.step").alias("first"), F.col("ends.step").alias("stop"))
             .select("offer_id", "kind", "special", F.explode(F.expr(_BLOCKS)).alias("b"))
-            .groupBy("offer_id", "b.level", "b.block", "kind").agg(F.max("special").alias("special")))
-    above = steps.select("offer_id", "step", F.explode(F.expr(
-        "transform(sequence(0, levels), k -> struct(k AS level, shiftright(step, k) AS block))")).alias("b"))
+            .groupBy("offer_id", "b.level", "b.block")
+            .agg(*[F.max(F.when(F.col("kind") == kind, F.col("special"))).alias(kind) for kind in KINDS]))
+    shown = steps.where(F.col("at") < high)
+    above = shown.select("offer_id", "step", F.explode(F.expr(
+        "transform(sequence(0, top_level), k -> struct(k AS level, shiftright(step, k) AS block))")).alias("b"))
     lowest = (above.select("offer_id", "step", "b.level", "b.block").join(best, ["offer_id", "level", "block"])
-              .groupBy("offer_id", "step", "kind").agg(F.max("special").alias("special"))
-              .groupBy("offer_id", "step").agg(F.min("special.price").alias("special_price")))
-    prices = (steps.where(F.col("at") < high).join(priced, "offer_id").join(lowest, ["offer_id", "step"], "left")
+              .groupBy("offer_id", "step").agg(*[F.max(kind).alias(kind) for kind in KINDS])
+              .select("offer_id", "step", F.least(*[F.col(kind)["price"] for kind in KINDS]).alias("special_price")))
+    prices = (shown.join(lowest, ["offer_id", "step"], "left").join(priced, "offer_id")
               .select("offer_id", "at", F.least("list_price", "special_price").alias("price")))
     changes = prices.withColumn("before", F.lag("price").over(by_time)).where("before IS NULL OR before <> price")
     return changes.select("offer_id", F.col("at").alias("valid_from"),

@@ -47,3 +47,24 @@ def test_many_overlapping_prices_match_a_plain_sweep(spark):
         else:
             want.append((1, now, now + day, price))
     assert _periods(spark, [(1, 85)], specials) == want
+
+
+def test_repeated_offers_and_rows_without_an_offer(spark):
+    march, april = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
+    got = _periods(spark, [(1, 100), (1, 100), (2, 40), (None, 7)], [
+        (1, 1, 80, None, march, str(april), None, None), (1, 1, 80, None, march, str(april), None, None),
+        (None, 2, 30, 1, START, str(END), 4, 1), (3, 9, 10, 0, march, str(april), None, 0),
+        (4, None, 5, 0, march, str(april), None, 0), (5, 1, None, 9, march, str(april), None, 0)])
+    assert got == [(1, START, march, 100), (1, march, april, 80), (1, april, END, 100), (2, START, END, 30)]
+
+
+def test_kinds_of_prices_share_their_shuffles(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        periods = price_timeline(spark.createDataFrame([(1, 100)], "offer_id long, list_price int"),
+                                 spark.createDataFrame([], SPECIAL), START, END)
+        plan = periods._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") <= 11
