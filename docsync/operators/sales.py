products_bought_together: find the products of each order once

Symptom: products_bought_together shuffled several times what it read.
Evidence: at 10 times sf0.1 it wrote 221 MB to shuffles and read 270 MB from 0.06 GB of tables. Order lines met their offers once for the pairs and again for the number of orders of each product, lines were shuffled only to drop repeats that are dropped later anyway, and both sides of the pairing were dealt out by order separately.
Fix: the products of each order are stored once and read for both purposes; repeats are dropped once; one shuffle by order serves both sides of the pairing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 523 s, shuffle 2.15 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3162 -> 2224 s, shuffle 13.81 -> 7.73 GB, spill 0.64 -> 0.40 GB, read 1.37 -> 2.25 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 1212 -> 1212 MB.

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from docsync.functions.time import months_before, ntz
+from docsync.session import cut_lineage
 
 TRAILING_SALES_DAYS = 7
 TRAILING_CART_MONTHS = 2
@@ -119,14 +120,16 @@ def bought_together(lines: DataFrame, offers: DataFrame, k: int = 10) -> DataFra
     """For each product the ``k`` others that most orders hold along with it.
 
     An order counts once for each pair of its products, whatever its lines.
-    Pairs are counted in one direction and mirrored afterwards.
+    Pairs are counted in one direction and mirrored afterwards.  The products of
+    the orders are stored once, for the pairs and for the orders of each product.
     """
     owners = offers.where(F.col("product_id").isNotNull()).select("offer_id", "product_id")
-    held = (lines.select("order_id", "offer_id").distinct().join(owners, "offer_id")
-            .select("order_id", "product_id").distinct())
-    other = held.select("order_id", F.col("product_id").alias("other_product_id"))
-    pairs = (held.join(other, "order_id").where("product_id < other_product_id")
-             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders_together")))
+    held = cut_lineage(lines.select("order_id", "offer_id").join(owners, "offer_id")
+                       .select("order_id", "product_id").distinct())
+    # Both sides keep their column names, so that one shuffle by order serves them both.
+    pairs = (held.alias("a").join(held.alias("b"), F.expr("a.order_id = b.order_id AND a.product_id < b.product_id"))
+             .groupBy("a.product_id", F.col("b.product_id").alias("other_product_id"))
+             .agg(F.count("*").alias("orders_together")))
     both = pairs.unionByName(pairs.select(F.col("other_product_id").alias("product_id"),
                                           F.col("product_id").alias("other_product_id"), "orders_together"))
     order = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")

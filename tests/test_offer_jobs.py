@@ -182,3 +182,16 @@ def test_approx_median_within_rank_error(spark, sf001):
         slack = 0.01 * n + 0.5
         assert lo - slack - 1e-9 <= mid <= hi + slack + 1e-9, pid
         assert row.default_display_price == exact[pid].default_display_price
+
+
+def test_bought_together_joins_lines_and_offers_once(spark):
+    """Repeated lines, lines without an order and offers without a product included."""
+    offers = spark.createDataFrame([(10, 1), (11, 1), (20, 2), (30, 3), (40, 4), (50, None)], "offer_id long, product_id long")
+    lines = spark.createDataFrame(
+        [(1, 10), (1, 10), (1, 20), (2, 10), (2, 11), (2, 20), (2, 30), (3, 11), (3, 50), (3, 99), (4, 40),
+         (None, 10), (None, 10), (None, 20), (5, None)], "order_id long, offer_id long")
+    pairs = S.bought_together(lines, offers)
+    assert sorted(map(tuple, pairs.collect())) == [
+        (1, 2, 1, 2, 2 / 4), (1, 3, 2, 1, 1 / 4), (2, 1, 1, 2, 2 / 3), (2, 3, 2, 1, 1 / 3), (3, 1, 1, 1, 1.0), (3, 2, 2, 1, 1.0)]
+    assert "offer_id" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert S.bought_together(lines.where("order_id > 9"), offers).count() == 0
